@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starling.functions.dates import epoch_days_to_date
 from starling.operators.joins import broadcast_if_small, lookup_join
+from starling.operators.keys import materialize
 from starling.operators.profile import histogram
 from starling.operators.topk import top_n_per_group, with_share
 from starling.plans.catalog import state_names
@@ -233,14 +234,30 @@ def port_state_flows(spark: SparkSession, source_dir: str, n: int = 3) -> DataFr
     return out.select("port_code", "rank", "state_code", "state_name", "arrivals", "share")
 
 
+#: Below this many estimated travellers a port is recounted exactly: there a single
+#: sketch collision could exceed the allowed relative error, and its pairs are few.
+EXACT_BELOW = 1000
+
+
 def approx_distinct_travellers_by_port(spark: SparkSession, source_dir: str,
-                                       rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct admission numbers per port (HyperLogLog++, relative standard
-    deviation ``rsd``): one fixed-size sketch per port and task, merged after the shuffle."""
+                                       rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Approximate distinct admission numbers per port.
+
+    Every port gets a HyperLogLog++ sketch (relative standard deviation ``rsd``; one
+    fixed-size sketch per port and task, merged after the shuffle). Ports whose estimate
+    is below ``exact_below`` are then counted exactly, restricted by a semi join to those
+    ports, so their work is bounded by ``exact_below`` pairs per port; large ports keep
+    the sketch, whose error is far inside 5% there.
+    """
     clean = WarehouseBuild(spark, source_dir).clean
-    return (clean.where(F.col("i94port").isNotNull() & F.col("admnum").isNotNull())
-                 .groupBy(F.col("i94port").alias("port_code"))
-                 .agg(F.approx_count_distinct("admnum", rsd).alias("travellers")))
+    rows = (clean.where(F.col("i94port").isNotNull() & F.col("admnum").isNotNull())
+                 .select(F.col("i94port").alias("port_code"), "admnum"))
+    estimates = materialize(rows.groupBy("port_code").agg(
+        F.approx_count_distinct("admnum", rsd).alias("travellers")))
+    small = estimates.df.where(F.col("travellers") < exact_below).select("port_code")
+    exact = (rows.join(broadcast_if_small(small, estimates.rows), "port_code", "left_semi")
+                 .groupBy("port_code").agg(F.countDistinct("admnum").alias("travellers")))
+    return estimates.df.where(F.col("travellers") >= exact_below).unionByName(exact)
 
 
 # ---- visas, status, travellers ------------------------------------------------------------
