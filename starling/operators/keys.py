@@ -19,21 +19,22 @@ from starling.session import checkpoint_root
 
 
 @dataclass
-class Materialized:
-    """A checkpointed table and its exact row count (for size-checked broadcasts)."""
+class Sized:
+    """A table with its exact row count or a proven upper bound on it, so a broadcast of
+    it can be decided by size."""
 
     df: DataFrame
     rows: int
 
 
-def materialize(df: DataFrame) -> Materialized:
+def materialize(df: DataFrame) -> Sized:
     """Checkpoint ``df`` to the shared checkpoint folder (cutting its lineage) and count it."""
     checkpoint_root(df.sparkSession)
     saved = df.checkpoint(eager=True)
-    return Materialized(saved, saved.count())
+    return Sized(saved, saved.count())
 
 
-def dense_ids(members: DataFrame, order_cols: list[str], id_col: str, start: int = 0) -> Materialized:
+def dense_ids(members: DataFrame, order_cols: list[str], id_col: str, start: int = 0) -> Sized:
     """Number distinct ``members`` ``start+1, start+2, ...`` in ascending ``order_cols``
     order with NULLs first. ``members`` must be distinct on ``order_cols``.
 
@@ -57,4 +58,4 @@ def dense_ids(members: DataFrame, order_cols: list[str], id_col: str, start: int
     numbered = tagged.join(F.broadcast(offset_df), "_part").select(
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias(id_col),
         *[F.col(f"`{c}`") for c in members.columns])
-    return Materialized(numbered, running - start)
+    return Sized(numbered, running - start)

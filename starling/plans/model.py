@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starling.functions.dates import calendar_parts, epoch_days_to_date
 from starling.operators.clean import all_missing
 from starling.operators.joins import lookup_join
-from starling.operators.keys import Materialized, dense_ids, materialize
+from starling.operators.keys import Sized, dense_ids, materialize
 from starling.plans.cleaning import (
     clean_airports_df, clean_arrivals_df, clean_demographics_df, clean_temperature_df,
 )
 from starling.schemas import CLEAN_ARRIVAL_COLUMNS, SURROGATE_DIMENSIONS
 from starling.sources.conform import conform_arrivals_df
-from starling.sources.labels import country_lookup_df, parse_label_lines
+from starling.sources.labels import VISA_CLASSES, country_lookup_df, parse_label_lines
 from starling.sources.tables import read_source
 
 #: Natural-key columns of arrivals that the surrogate-key dimensions are built from.
@@ -44,7 +44,7 @@ FACT_COLUMNS = [
 # ---- dimensions as plain DataFrame functions ----------------------------------------
 
 
-def surrogate_dimension(members: DataFrame, name: str, start: int = 0) -> Materialized:
+def surrogate_dimension(members: DataFrame, name: str, start: int = 0) -> Sized:
     """Number the distinct members of dimension ``name`` (visa, status or migrant) from
     rows carrying the arrival natural-key columns."""
     id_col, pairs = SURROGATE_DIMENSIONS[name]
@@ -119,7 +119,7 @@ def arrival_days(arrivals: DataFrame) -> DataFrame:
     return arrivals.select(F.explode(F.array("arrdate", "depdate")).alias("date_id"))
 
 
-def fact_from_clean(clean: DataFrame, dims: dict[str, Materialized], null_safe: bool = True) -> DataFrame:
+def fact_from_clean(clean: DataFrame, dims: dict[str, Sized], null_safe: bool = True) -> DataFrame:
     """Arrivals fact: surrogate ids from the visa, status and migrant dimensions (NULL
     matching NULL unless ``null_safe`` is false, which drops rows with a NULL natural
     key), natural keys renamed."""
@@ -168,8 +168,12 @@ class WarehouseBuild:
         return clean_arrivals_df(self.conformed)
 
     @cached_property
-    def catalog(self) -> Materialized:
-        return materialize(parse_label_lines(self.raw("code_label_lines")))
+    def catalog(self) -> Sized:
+        """The parsed label catalog. Each format-file line yields at most one entry, so
+        the line count (read from Parquet metadata) bounds its size without running the
+        parse."""
+        lines = self.raw("code_label_lines")
+        return Sized(parse_label_lines(lines), lines.count() + len(VISA_CLASSES))
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -189,16 +193,16 @@ class WarehouseBuild:
 
     # dimensions
     @cached_property
-    def key_members(self) -> Materialized:
+    def key_members(self) -> Sized:
         """Distinct natural-key combinations of cleaned arrivals, one small table for
         all three surrogate-key dimensions."""
         return materialize(self.nonempty_arrivals.select(*NATURAL_KEY_COLUMNS).distinct())
 
-    def surrogate(self, name: str) -> Materialized:
+    def surrogate(self, name: str) -> Sized:
         return self._surrogates[name]
 
     @cached_property
-    def _surrogates(self) -> dict[str, Materialized]:
+    def _surrogates(self) -> dict[str, Sized]:
         return {n: surrogate_dimension(self.key_members.df, n) for n in SURROGATE_DIMENSIONS}
 
     @property

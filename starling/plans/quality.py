@@ -5,9 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starling.operators.joins import broadcast_if_small
-from starling.operators.keys import materialize
-from starling.operators.profile import unpivot_stats
 from starling.plans.model import WarehouseBuild
 from starling.schemas import FACT_FOREIGN_KEYS, WAREHOUSE_TABLES
 from starling.session import scratch_folder
@@ -54,30 +51,35 @@ def primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_keys(tables: dict[str, DataFrame], fact_name: str = "fact_immigration") -> DataFrame:
     """``(fk_column, ref_table, matched, orphans, nulls)`` for every fact foreign key.
 
-    Each target's distinct keys are materialised (so their size is known before they
-    are broadcast), the fact is scanned once, joined to all nine key sets, and one
-    aggregate counts matches, orphans and NULLs per key."""
+    Aggregate first, then join: the nine key columns are stacked into (column, value)
+    pairs and counted per distinct pair in one scan of the fact (map-side partial
+    aggregation, so a hot value collapses before the shuffle). Only those distinct
+    pairs — bounded by the keys' domains, not by the fact — meet the target key sets.
+    Values compare as text, which is exact for text keys and for integers.
+    """
     fact = tables[fact_name]
-    df = fact.select(*FACT_FOREIGN_KEYS)
-    targets = {}
+    pairs = F.inline(F.array(*[
+        F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("string").alias("value"))
+        for fk in FACT_FOREIGN_KEYS]))
+    counted = fact.select(pairs).groupBy("fk_column", "value").agg(F.count(F.lit(1)).alias("n"))
+    targets = None
     for fk, (table, key) in FACT_FOREIGN_KEYS.items():
-        if (table, key) not in targets:
-            keys = tables[table].select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-            targets[(table, key)] = materialize(keys)
-    for i, (fk, (table, key)) in enumerate(FACT_FOREIGN_KEYS.items()):
-        t = targets[(table, key)]
-        right = t.df.select(F.col("_k").alias(f"_k{i}"), F.lit(True).alias(f"_hit{i}"))
-        df = df.join(broadcast_if_small(right, t.rows), F.col(fk) == F.col(f"_k{i}"), "left")
-    aggs = []
-    for i, fk in enumerate(FACT_FOREIGN_KEYS):
-        hit = F.col(f"_hit{i}").isNotNull()
-        aggs += [F.count_if(F.col(fk).isNotNull() & hit).alias(f"_m{i}"),
-                 F.count_if(F.col(fk).isNotNull() & ~hit).alias(f"_o{i}"),
-                 F.count_if(F.col(fk).isNull()).alias(f"_n{i}")]
-    rows = [{"fk_column": F.lit(fk), "ref_table": F.lit(table), "matched": F.col(f"_m{i}"),
-             "orphans": F.col(f"_o{i}"), "nulls": F.col(f"_n{i}")}
-            for i, (fk, (table, _)) in enumerate(FACT_FOREIGN_KEYS.items())]
-    return unpivot_stats(df.agg(*aggs), rows)
+        keys = (tables[table].select(F.col(key).cast("string").alias("value"))
+                .where(F.col("value").isNotNull()).distinct()
+                .select(F.lit(fk).alias("fk_column"), "value", F.lit(True).alias("hit")))
+        targets = keys if targets is None else targets.unionByName(keys)
+    joined = counted.join(targets, ["fk_column", "value"], "left")
+    found = F.col("hit").isNotNull()
+    present = F.col("value").isNotNull()
+    per_column = joined.groupBy("fk_column").agg(
+        F.sum(F.when(present & found, F.col("n")).otherwise(0)).cast("bigint").alias("matched"),
+        F.sum(F.when(present & ~found, F.col("n")).otherwise(0)).cast("bigint").alias("orphans"),
+        F.sum(F.when(~present, F.col("n")).otherwise(0)).cast("bigint").alias("nulls"))
+    refs = tables[fact_name].sparkSession.createDataFrame(
+        [(fk, table) for fk, (table, _) in FACT_FOREIGN_KEYS.items()], "fk_column string, ref_table string")
+    out = refs.join(per_column, "fk_column", "left")
+    return out.select("fk_column", "ref_table", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                                  for c in ("matched", "orphans", "nulls")])
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
