@@ -1,0 +1,90 @@
+"""Binary statistical-package files (SAS7BDAT or transport/XPORT) as a Spark table.
+
+The files are listed on the driver (as any file source does), then read one task per
+file: ``spark.range(n, numPartitions=n)`` gives each task the index of its file, and
+``mapInPandas`` streams the file through pandas' reader in chunks of ``chunk_rows``
+rows, so a task never holds a whole file. Output columns follow a declared schema,
+bound by name; SAS's blank text (its missing value) becomes NULL.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructType
+
+from starling.schemas import RAW_ARRIVAL_SCHEMA
+from starling.session import ship_package
+from starling.sources.conform import conform_arrivals_df
+
+SAS_SUFFIXES = (".sas7bdat", ".xpt", ".xport")
+
+
+def sas_file_paths(spark: SparkSession, path: str) -> list[str]:
+    """Files with a statistical-package suffix under ``path`` (a folder, file or glob)."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load(path).select("path"))
+    return sorted(r["path"] for r in listing.collect() if r["path"].lower().endswith(SAS_SUFFIXES))
+
+
+def arrow_uri(path: str) -> str:
+    """A path or Hadoop-style URI as pyarrow's filesystem layer accepts it
+    (``file:/x`` -> ``file:///x``, bare paths -> ``file://`` URIs)."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    if "://" not in path:
+        return "file://" + path
+    return path
+
+
+def _format_of(path: str) -> str:
+    return "sas7bdat" if path.lower().endswith(".sas7bdat") else "xport"
+
+
+def _reader(paths: list[str], declared: StructType, encoding: str, chunk_rows: int):
+    names = [f.name for f in declared.fields]
+    text = {f.name for f in declared.fields if isinstance(f.dataType, StringType)}
+
+    def read(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            for index in batch["file_index"]:
+                path = paths[int(index)]
+                fs, location = pafs.FileSystem.from_uri(arrow_uri(path))
+                with fs.open_input_file(location) as handle:
+                    chunks = pd.read_sas(handle, format=_format_of(path), encoding=encoding,
+                                         chunksize=chunk_rows)
+                    for chunk in chunks:
+                        by_name = {c.lower(): c for c in chunk.columns}
+                        out = {}
+                        for name in names:
+                            values = chunk[by_name[name.lower()]] if name.lower() in by_name \
+                                else pd.Series([None] * len(chunk))
+                            if name in text:
+                                values = values.astype(object).where(values.notna(), None)
+                                values = values.map(lambda v: None if v is None or v == "" else str(v))
+                            else:
+                                values = pd.to_numeric(values, errors="coerce").astype("float64")
+                            out[name] = values.reset_index(drop=True)
+                        yield pd.DataFrame(out, columns=names)
+    return read
+
+
+def read_sas_files(spark: SparkSession, path: str, declared: StructType = RAW_ARRIVAL_SCHEMA,
+                   encoding: str = "utf-8", chunk_rows: int = 50_000) -> DataFrame:
+    """Rows of every statistical-package file under ``path`` in the declared raw schema
+    (numbers as doubles, text as strings), one task per file."""
+    ship_package(spark)
+    paths = sas_file_paths(spark, path)
+    if not paths:
+        return spark.createDataFrame([], declared)
+    tasks = spark.range(0, len(paths), numPartitions=len(paths)).select(F.col("id").alias("file_index"))
+    return tasks.mapInPandas(_reader(paths, declared, encoding, chunk_rows), schema=declared)
+
+
+def scan_sas_files(spark: SparkSession, path: str, encoding: str = "utf-8",
+                   chunk_rows: int = 50_000) -> DataFrame:
+    """Monthly arrival files in the statistical package's binary format, typed with the
+    declared arrival schema."""
+    return conform_arrivals_df(read_sas_files(spark, path, RAW_ARRIVAL_SCHEMA, encoding, chunk_rows))
