@@ -643,3 +643,113 @@ REFERENCE_SQL = {
     "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
     "check_completeness": CHECK_COMPLETENESS_SQL,
 }
+
+
+# ---- per-column profiles of the raw sources ----------------------------------------------------
+
+#: Raw source tables and their stored columns with DuckDB types, in stored order.
+RAW_COLUMNS = {
+    "arrivals": [(c, "DOUBLE" if k else "VARCHAR") for c, k in _ARRIVAL_TYPES],
+    "arrival_sample": [("unnamed_0", "VARCHAR")] + [(c, "VARCHAR") for c, _ in _ARRIVAL_TYPES],
+    "temperature": [("dt", "VARCHAR"), ("AverageTemperature", "DOUBLE"),
+                    ("AverageTemperatureUncertainty", "DOUBLE"), ("City", "VARCHAR"),
+                    ("Country", "VARCHAR"), ("Latitude", "VARCHAR"), ("Longitude", "VARCHAR")],
+    "demographics": [("city", "VARCHAR"), ("state", "VARCHAR"), ("median_age", "DOUBLE"),
+                     ("male_population", "DOUBLE"), ("female_population", "DOUBLE"),
+                     ("total_population", "BIGINT"), ("number_of_veterans", "DOUBLE"),
+                     ("foreign_born", "DOUBLE"), ("average_household_size", "DOUBLE"),
+                     ("state_code", "VARCHAR"), ("race", "VARCHAR"), ("count", "BIGINT")],
+    "airports": [("ident", "VARCHAR"), ("type", "VARCHAR"), ("name", "VARCHAR"),
+                 ("elevation_ft", "DOUBLE"), ("continent", "VARCHAR"), ("iso_country", "VARCHAR"),
+                 ("iso_region", "VARCHAR"), ("municipality", "VARCHAR"), ("gps_code", "VARCHAR"),
+                 ("iata_code", "VARCHAR"), ("local_code", "VARCHAR"), ("coordinates", "VARCHAR")],
+    "code_label_lines": [("line_no", "BIGINT"), ("line", "VARCHAR")],
+}
+_SPARK_TYPE = {"DOUBLE": "double", "VARCHAR": "string", "BIGINT": "bigint"}
+_PROFILED = ("arrivals", "arrival_sample", "temperature", "demographics", "airports")
+
+
+def _strict_missing(col: str, kind: str) -> str:
+    return f'("{col}" IS NULL OR isnan("{col}"))' if kind == "DOUBLE" else f'"{col}" IS NULL'
+
+
+def _loose_missing(col: str, kind: str) -> str:
+    if kind == "VARCHAR":
+        return (f'("{col}" IS NULL OR "{col}" = \'\' OR strpos("{col}", \'None\') > 0 '
+                f'OR strpos("{col}", \'NULL\') > 0)')
+    return _strict_missing(col, kind)
+
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS col_name, "
+    f"round_even(CASE WHEN count(*) > 0 THEN count_if({_strict_missing(c, k)}) * 100.0 / count(*) END, 2) "
+    f"AS perc FROM {t}"
+    for t in _PROFILED for c, k in RAW_COLUMNS[t])
+
+LOOSE_SPARSE_COLUMNS_SQL = "SELECT table_name, col_name, perc, coalesce(perc > 90, false) AS dropped FROM (\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS col_name, "
+        f"CASE WHEN count(*) > 0 THEN count_if({_loose_missing(c, k)}) * 100.0 / count(*) END AS perc FROM {t}"
+        for t in ("arrivals", "temperature", "demographics", "airports", "arrival_sample")
+        for c, k in RAW_COLUMNS[t]) + ")"
+
+COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS col_name, {i + 1} AS position, '{_SPARK_TYPE[k]}' AS data_type, "
+    f"count_if(NOT {_strict_missing(c, k)}) AS non_null FROM {t}"
+    for t in RAW_COLUMNS for i, (c, k) in enumerate(RAW_COLUMNS[t]))
+
+TEMPERATURE_HISTOGRAM_SQL = _with("""
+, vals AS (SELECT AverageTemperature AS v FROM clean_temperature WHERE AverageTemperature IS NOT NULL),
+stats AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 10 AS w, count(*) AS n FROM vals),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 11)),
+edges AS (SELECT bin, lo + (bin - 1) * w AS lower, lo + bin * w AS upper, lo, hi FROM bins, stats
+          WHERE n > 0 AND hi > lo),
+counted AS (SELECT e.bin, e.lower, e.upper,
+                   (SELECT count(*) FROM vals WHERE v >= e.lower AND (v < e.upper OR (e.bin = 10 AND v <= e.hi)))
+                     AS count
+            FROM edges e)
+SELECT bin, lower, upper, count FROM counted
+UNION ALL
+SELECT 1, lo, lo, n FROM stats WHERE n > 0 AND hi = lo""")
+
+ARRIVALS_BY_DIMENSION_SQL = _with(f"""
+, sliced AS (SELECT t.country_name AS country_code_i94res__country_name, v.i94visa AS visa_id__i94visa,
+                    count(*) AS arrivals
+             FROM fact f LEFT JOIN dim_country_temperature t ON f.country_code_i94res = t.country_code
+                         LEFT JOIN dim_visa v ON f.visa_id = v.visa_id
+             GROUP BY ALL)
+SELECT *, {_pct('arrivals', 'sum(arrivals) OVER ()')} AS pct FROM sliced""")
+
+EXPORT_WAREHOUSE_CSV_SQL = _with("""
+SELECT 'migrant' AS table_name, (SELECT count(*) FROM dim_migrant) AS row_count
+UNION ALL SELECT 'status', (SELECT count(*) FROM dim_status)
+UNION ALL SELECT 'visa', (SELECT count(*) FROM dim_visa)
+UNION ALL SELECT 'demographics', (SELECT count(*) FROM dim_demographics)
+UNION ALL SELECT 'airport', (SELECT count(*) FROM dim_airport)
+UNION ALL SELECT 'country_temperature', (SELECT count(*) FROM dim_country_temperature)
+UNION ALL SELECT 'date', (SELECT count(*) FROM dim_date)
+UNION ALL SELECT 'fact_immigration', (SELECT count(*) FROM fact)""")
+
+_RC_BODY = CHECK_ROW_COUNTS_SQL[len(_with("")):]
+_PK_BODY = CHECK_PRIMARY_KEYS_SQL[len(_with("")):]
+_FK_BODY = CHECK_FOREIGN_KEYS_SQL[len(_with("")):]
+
+WAREHOUSE_QUALITY_REPORT_SQL = _with(f"""
+SELECT 'row_count' AS "check", table_name, CAST(NULL AS VARCHAR) AS column_name, row_count AS value, passed
+FROM ({_RC_BODY})
+UNION ALL
+SELECT 'primary_key', table_name, key_column, null_keys + surplus_keys, passed FROM ({_PK_BODY})
+UNION ALL
+SELECT 'foreign_key', 'fact_immigration', fk_column, orphans, true FROM ({_FK_BODY})""")
+
+REFERENCE_SQL.update({
+    "null_profile": NULL_PROFILE_SQL,
+    "loose_sparse_columns": LOOSE_SPARSE_COLUMNS_SQL,
+    "column_summary": COLUMN_SUMMARY_SQL,
+    "temperature_histogram": TEMPERATURE_HISTOGRAM_SQL,
+    "arrivals_by_dimension": ARRIVALS_BY_DIMENSION_SQL,
+    "export_warehouse_csv": EXPORT_WAREHOUSE_CSV_SQL,
+    "warehouse_quality_report": WAREHOUSE_QUALITY_REPORT_SQL,
+    "build_warehouse": CHECK_ROW_COUNTS_SQL,
+    "ingest_label_catalog": PARSE_LABEL_CATALOG_SQL,
+})
