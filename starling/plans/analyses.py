@@ -17,7 +17,7 @@ from starling.operators.profile import histogram
 from starling.operators.topk import top_n_per_group, with_share
 from starling.plans.catalog import state_names
 from starling.plans.model import WarehouseBuild
-from starling.schemas import FACT_FOREIGN_KEYS
+from starling.schemas import FACT_FOREIGN_KEYS, SURROGATE_DIMENSIONS
 from starling.sources.labels import labels_of
 
 #: Mean temperature (degrees Celsius) below which a residence country counts as cooler.
@@ -243,14 +243,16 @@ def approx_distinct_travellers_by_port(spark: SparkSession, source_dir: str,
                                        rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Approximate distinct admission numbers per port.
 
+    Distinct counts do not change when exact copies of a record are removed, so the
+    typed rows are used as they are, without the cleaner's deduplication shuffle.
     Every port gets a HyperLogLog++ sketch (relative standard deviation ``rsd``; one
     fixed-size sketch per port and task, merged after the shuffle). Ports whose estimate
     is below ``exact_below`` are then counted exactly, restricted by a semi join to those
     ports, so their work is bounded by ``exact_below`` pairs per port; large ports keep
     the sketch, whose error is far inside 5% there.
     """
-    clean = WarehouseBuild(spark, source_dir).clean
-    rows = (clean.where(F.col("i94port").isNotNull() & F.col("admnum").isNotNull())
+    typed = WarehouseBuild(spark, source_dir).nonempty_arrivals
+    rows = (typed.where(F.col("i94port").isNotNull() & F.col("admnum").isNotNull())
                  .select(F.col("i94port").alias("port_code"), "admnum"))
     estimates = materialize(rows.groupBy("port_code").agg(
         F.approx_count_distinct("admnum", rsd).alias("travellers")))
@@ -263,14 +265,23 @@ def approx_distinct_travellers_by_port(spark: SparkSession, source_dir: str,
 # ---- visas, status, travellers ------------------------------------------------------------
 
 
+def _through_dimension(build: WarehouseBuild, name: str, take: list[str]) -> DataFrame:
+    """Fact rows counted per member of surrogate dimension ``name``: cleaned arrivals are
+    counted per natural key first (map-side combine), then joined NULL-safely to the
+    numbered dimension, which yields each fact row's id and the ``take`` columns."""
+    id_col, pairs = SURROGATE_DIMENSIONS[name]
+    dim = build.surrogate(name)
+    counts = build.clean.groupBy(*[F.col(a) for a, _ in pairs]).agg(_count())
+    wanted = {c: f"_dim_{c}" for c in [id_col] + take}
+    joined = lookup_join(counts, dim.df, pairs, wanted, how="inner", null_safe=True, rows=dim.rows)
+    return joined.select(*[F.col(alias).alias(c) for c, alias in wanted.items()], "arrivals")
+
+
 def arrivals_by_visa_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per visa class and admission class through the visa dimension."""
-    build = WarehouseBuild(spark, source_dir)
-    per_member = build.fact.groupBy("visa_id").agg(_count())
-    visa = build.surrogate("visa")
-    joined = lookup_join(per_member, visa.df, [("visa_id", "visa_id")],
-                         ["i94visa", "visatype", "visapost"], how="inner", rows=visa.rows)
-    agg = joined.groupBy("i94visa", "visatype").agg(
+    per_member = _through_dimension(WarehouseBuild(spark, source_dir), "visa",
+                                    ["i94visa", "visatype", "visapost"])
+    agg = per_member.groupBy("i94visa", "visatype").agg(
         F.sum("arrivals").cast("bigint").alias("arrivals"),
         F.countDistinct("visapost").alias("posts"))
     shared = with_share(agg, "arrivals", "pct_of_class", ["i94visa"])
@@ -280,11 +291,8 @@ def arrivals_by_visa_class(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per status combination with the flags spelled out."""
-    build = WarehouseBuild(spark, source_dir)
-    per_member = build.fact.groupBy("status_flag_id").agg(_count())
-    status = build.surrogate("status")
-    joined = lookup_join(per_member, status.df, [("status_flag_id", "status_flag_id")],
-                         ["arrival_flag", "departure_flag", "match_flag"], how="inner", rows=status.rows)
+    joined = _through_dimension(WarehouseBuild(spark, source_dir), "status",
+                                ["arrival_flag", "departure_flag", "match_flag"])
     return joined.select("status_flag_id", "arrival_flag", "departure_flag", "match_flag",
                          _case(F.col("arrival_flag"), FLAG_WORDS).alias("arrival_word"),
                          _case(F.col("departure_flag"), FLAG_WORDS).alias("departure_word"),
@@ -293,11 +301,7 @@ def arrivals_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_by_gender_and_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per gender and ten-year birth cohort through the migrant dimension."""
-    build = WarehouseBuild(spark, source_dir)
-    per_member = build.fact.groupBy("migrant_id").agg(_count())
-    migrant = build.surrogate("migrant")
-    joined = lookup_join(per_member, migrant.df, [("migrant_id", "migrant_id")],
-                         ["birth_year", "gender"], how="inner", rows=migrant.rows)
+    joined = _through_dimension(WarehouseBuild(spark, source_dir), "migrant", ["birth_year", "gender"])
     cohort = (F.floor(F.col("birth_year") / 10) * 10).cast("int")
     return (joined.groupBy("gender", cohort.alias("cohort"))
                   .agg(F.sum("arrivals").cast("bigint").alias("arrivals")))
@@ -330,10 +334,12 @@ def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str,
 
 def admission_number_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admission numbers found on two or more distinct records, with their first and last
-    arrival day and the number of ports."""
-    clean = WarehouseBuild(spark, source_dir).clean
+    arrival day and the number of ports. Every figure is a distinct count or an extreme,
+    which exact copies of a record cannot change, so the typed rows are used without the
+    cleaner's deduplication shuffle."""
+    typed = WarehouseBuild(spark, source_dir).nonempty_arrivals
     day = epoch_days_to_date(F.col("arrdate"))
-    agg = (clean.where(F.col("admnum").isNotNull()).groupBy("admnum").agg(
+    agg = (typed.where(F.col("admnum").isNotNull()).groupBy("admnum").agg(
         F.countDistinct("cicid").alias("records"), F.min(day).alias("first_arrival"),
         F.max(day).alias("last_arrival"), F.countDistinct("i94port").alias("ports")))
     return agg.where(F.col("records") >= 2)

@@ -199,11 +199,18 @@ class WarehouseBuild:
         return materialize(self.nonempty_arrivals.select(*NATURAL_KEY_COLUMNS).distinct())
 
     def surrogate(self, name: str) -> Sized:
-        return self._surrogates[name]
+        """Dimension ``name`` (visa, status or migrant), numbered once per run."""
+        if name not in self._numbered:
+            self._numbered[name] = surrogate_dimension(self.key_members.df, name)
+        return self._numbered[name]
 
     @cached_property
+    def _numbered(self) -> dict[str, Sized]:
+        return {}
+
+    @property
     def _surrogates(self) -> dict[str, Sized]:
-        return {n: surrogate_dimension(self.key_members.df, n) for n in SURROGATE_DIMENSIONS}
+        return {n: self.surrogate(n) for n in SURROGATE_DIMENSIONS}
 
     @property
     def migrant(self) -> DataFrame:
