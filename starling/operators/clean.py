@@ -46,18 +46,28 @@ def drop_all_missing_rows(df: DataFrame) -> DataFrame:
     return df.na.drop(how="all")
 
 
+def index_columns(df: DataFrame) -> list[str]:
+    """Leftover row-index columns: the lower-cased name contains ``unnamed``."""
+    return [c for c in df.columns if "unnamed" in c.lower()]
+
+
 def clean_table(df: DataFrame, keep=(), drop=(), threshold: float = 90.0,
-                loose: bool = False) -> tuple[DataFrame, list[str]]:
+                loose: bool = False, drop_index: bool = True) -> tuple[DataFrame, list[str]]:
     """Generic clean. Returns the cleaned table and the dropped column names.
 
     ``drop`` columns are removed without profiling; ``keep`` columns are protected from
     the sparse rule. Deduplication is a whole-row ``distinct`` (map-side partial
-    aggregation first, so a hot group of copies collapses before the shuffle).
+    aggregation first, so a hot group of copies collapses before the shuffle). Index
+    columns are dropped last, so rows differing only in their index both stay.
     """
     forced = [c for c in drop if c in df.columns]
     rest = df.drop(*forced)
     dropped = forced + sparse_columns(rest, threshold, keep, loose)
     cleaned = drop_all_missing_rows(df.drop(*dropped).distinct())
+    if drop_index:
+        index = [c for c in index_columns(cleaned) if c not in dropped]
+        cleaned = cleaned.drop(*index)
+        dropped = dropped + index
     return cleaned, dropped
 
 

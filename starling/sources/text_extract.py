@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starling.functions.missing import NULL_TOKENS, null_if_token
+from starling.operators.clean import index_columns
 from starling.schemas import ARRIVAL_SCHEMA
 from starling.sources.conform import conform_schema
 
 
-def index_columns(df: DataFrame) -> list[str]:
-    """Leftover row-index columns: lower-cased name contains ``unnamed``."""
-    return [c for c in df.columns if "unnamed" in c.lower()]
-
-
 def read_text_extract(df: DataFrame, declared: StructType, tokens=NULL_TOKENS) -> DataFrame:
     """Drop index columns, turn null tokens into NULL, then conform to ``declared``."""
     df = df.drop(*index_columns(df))
