@@ -474,3 +474,34 @@ def arrivals_by_dimension(spark: SparkSession, source_dir: str,
     residence country's name and the visa class."""
     attributes = attributes or [("country_code_i94res", "country_name"), ("visa_id", "i94visa")]
     return slice_arrivals(WarehouseBuild(spark, source_dir), attributes)
+
+
+# ---- further questions --------------------------------------------------------------------------
+
+
+def stay_length_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Length of stay per port of entry: records, stays, mean and longest stay, and the
+    share of records still without a departure, with the port's label."""
+    build = WarehouseBuild(spark, source_dir)
+    stay = _stay()
+    agg = (build.clean.where(F.col("i94port").isNotNull())
+                .groupBy(F.col("i94port").alias("port_code")).agg(
+                    _count("records"), F.count(stay).alias("stays"), F.avg(stay).alias("mean_stay"),
+                    F.max(stay).alias("max_stay"), F.count_if(F.col("depdate").isNull()).alias("_open")))
+    out = lookup_join(agg, labels_of(build.catalog.df, "i94prtl"), [("port_code", "code")],
+                      {"label": "port_name"}, rows=build.catalog.rows)
+    return out.select("port_code", "port_name", "records", "stays", "mean_stay", "max_stay",
+                      _pct(F.col("_open"), F.col("records")).alias("open_pct"))
+
+
+def arrivals_by_airport_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals at ports that match an airfield, per airfield type and continent: ports
+    matched, arrivals, and share of all matched arrivals."""
+    build = WarehouseBuild(spark, source_dir)
+    per_port = (build.fact_natural.where(F.col("iata_code_i94port").isNotNull())
+                     .groupBy(F.col("iata_code_i94port").alias("port_code")).agg(_count()))
+    matched = lookup_join(per_port, build.airport, [("port_code", "iata_code")],
+                          {"type": "airport_type", "continent": "continent"}, how="inner")
+    agg = matched.groupBy("airport_type", "continent").agg(
+        F.count(F.lit(1)).alias("ports"), F.sum("arrivals").cast("bigint").alias("arrivals"))
+    return with_share(agg, "arrivals", "pct")

@@ -119,16 +119,27 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile source and fact: raw rows and ids, cleaned rows, fact rows, and ids of
-    cleaned records missing from the fact (an anti join on the record id)."""
+    cleaned records missing from the fact (an anti join on the record id).
+
+    All five figures come from one job: a union of one-row aggregates, in which the
+    cleaned arrivals' deduplication exchange is shared by the branches that use it."""
     build = WarehouseBuild(spark, source_dir)
-    raw = build.conformed.agg(F.count(F.lit(1)).alias("source_rows"),
-                              F.countDistinct("cicid").alias("source_ids")).first()
-    clean_rows = build.clean.count()
-    fact_rows = build.fact.count()
-    lost = (build.clean.select("cicid").where(F.col("cicid").isNotNull()).distinct()
-                 .join(build.fact.select("cicid"), "cicid", "left_anti").count())
-    row = (raw["source_rows"], raw["source_ids"], clean_rows, fact_rows, lost,
-           lost == 0 and fact_rows == clean_rows)
+
+    def figure(name: str, df: DataFrame, agg) -> DataFrame:
+        return df.agg(agg.cast("bigint").alias("value")).select(F.lit(name).alias("figure"), "value")
+
+    clean_ids = build.clean.select("cicid").where(F.col("cicid").isNotNull()).distinct()
+    lost = clean_ids.join(build.fact.select("cicid"), "cicid", "left_anti")
+    figures = _union([
+        figure("source_rows", build.conformed, F.count(F.lit(1))),
+        figure("source_ids", build.conformed, F.countDistinct("cicid")),
+        figure("clean_rows", build.clean, F.count(F.lit(1))),
+        figure("fact_rows", build.fact, F.count(F.lit(1))),
+        figure("lost_ids", lost, F.count(F.lit(1))),
+    ])
+    values = {r["figure"]: r["value"] for r in figures.collect()}
+    row = (values["source_rows"], values["source_ids"], values["clean_rows"], values["fact_rows"],
+           values["lost_ids"], values["lost_ids"] == 0 and values["fact_rows"] == values["clean_rows"])
     return spark.createDataFrame(
         [row], "source_rows bigint, source_ids bigint, clean_rows bigint, fact_rows bigint, "
                "lost_ids bigint, passed boolean")

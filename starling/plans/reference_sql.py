@@ -753,3 +753,23 @@ REFERENCE_SQL.update({
     "build_warehouse": CHECK_ROW_COUNTS_SQL,
     "ingest_label_catalog": PARSE_LABEL_CATALOG_SQL,
 })
+
+STAY_LENGTH_BY_PORT_SQL = _with(f"""
+SELECT p.port_code, c.label AS port_name, records, stays, mean_stay, max_stay,
+       {_pct('open_n', 'records')} AS open_pct
+FROM (SELECT i94port AS port_code, count(*) AS records, count(stay) AS stays, avg(stay) AS mean_stay,
+             CAST(max(stay) AS INTEGER) AS max_stay, count_if(depdate IS NULL) AS open_n
+      FROM (SELECT *, CASE WHEN depdate >= arrdate THEN depdate - arrdate END AS stay FROM clean)
+      WHERE i94port IS NOT NULL GROUP BY 1) p
+LEFT JOIN (SELECT code, label FROM catalog WHERE format = 'i94prtl') c ON p.port_code = c.code""")
+
+ARRIVALS_BY_AIRPORT_TYPE_SQL = _with(f"""
+SELECT airport_type, continent, ports, arrivals, {_pct('arrivals', 'sum(arrivals) OVER ()')} AS pct
+FROM (SELECT a.type AS airport_type, a.continent, count(DISTINCT f.iata_code_i94port) AS ports,
+             count(*) AS arrivals
+      FROM fact f JOIN dim_airport a ON f.iata_code_i94port = a.iata_code GROUP BY 1, 2)""")
+
+REFERENCE_SQL.update({
+    "stay_length_by_port": STAY_LENGTH_BY_PORT_SQL,
+    "arrivals_by_airport_type": ARRIVALS_BY_AIRPORT_TYPE_SQL,
+})

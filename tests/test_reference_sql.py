@@ -68,6 +68,8 @@ QUERIES = {
     "warehouse_quality_report": quality.warehouse_quality_report,
     "build_warehouse": warehouse.build_warehouse,
     "ingest_label_catalog": catalog.ingest_label_catalog,
+    "stay_length_by_port": analyses.stay_length_by_port,
+    "arrivals_by_airport_type": analyses.arrivals_by_airport_type,
 }
 
 APPROX = {"approx_distinct_travellers_by_port": ["travellers"]}
