@@ -18,8 +18,13 @@ def top_n_per_group(counts: DataFrame, group_cols: list[str], order: list[Column
 
 def with_share(df: DataFrame, count_col: str, share_col: str, partition_cols=(),
                scale: int = 2) -> DataFrame:
-    """Add ``100 * count / total`` rounded half up, the total taken over ``partition_cols``
-    (over all rows when empty). Meant for aggregated rows, one per group."""
-    w = Window.partitionBy(*partition_cols)
-    total = F.sum(count_col).over(w)
-    return df.withColumn(share_col, F.round(F.col(count_col) * 100.0 / total, scale))
+    """Add ``100 * count / total`` rounded half up (NULL when the total is 0).
+
+    With ``partition_cols`` the total is a window sum per group (partitioned by the
+    group). Without, it is a scalar subquery over all rows — computed once, shared with
+    the main plan, and never funnelling the rows through one partition."""
+    if partition_cols:
+        total = F.sum(count_col).over(Window.partitionBy(*partition_cols))
+    else:
+        total = df.select(F.sum(count_col)).scalar()
+    return df.withColumn(share_col, F.round(F.try_divide(F.col(count_col) * 100.0, total), scale))
