@@ -100,15 +100,15 @@ def arrivals_by_climate_df(build: WarehouseBuild, threshold: float = COOLER_BELO
         "climate", "arrivals", F.coalesce("pct", F.lit(0.0)).alias("pct"))
 
 
-def arrivals_by_climate(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_climate(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What share of arrivals come from cooler countries (mean since 2010 below 15 C)?"""
-    return arrivals_by_climate_df(WarehouseBuild(spark, source_dir))
+    return arrivals_by_climate_df(WarehouseBuild(spark, source_dir, warehouse_dir))
 
 
-def arrivals_by_climate_and_month(spark: SparkSession, source_dir: str,
+def arrivals_by_climate_and_month(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                                   threshold: float = COOLER_BELOW_C) -> DataFrame:
     """The climate split per arrival month; every month shows all three climates."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     day = epoch_days_to_date(F.col("date_id_arrdate"))
     rows = _residence_climate(build, [F.year(day).alias("year"), F.month(day).alias("month")], threshold)
     counts = rows.groupBy("year", "month", "climate").agg(F.sum("arrivals").alias("arrivals"))
@@ -125,9 +125,9 @@ def arrivals_by_climate_and_month(spark: SparkSession, source_dir: str,
 # ---- countries ------------------------------------------------------------------------
 
 
-def arrivals_by_residence_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_residence_country(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arrivals per residence country with its name, mean temperature and share."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     counts = build.fact_natural.groupBy(F.col("country_code_i94res").alias("country_code")).agg(_count())
     out = lookup_join(counts, build.country_temperature, [("country_code", "country_code")],
                       ["country_name", "average_temperature"])
@@ -135,10 +135,10 @@ def arrivals_by_residence_country(spark: SparkSession, source_dir: str) -> DataF
         "country_code", "country_name", "average_temperature", "arrivals", "pct")
 
 
-def traveller_age_profile_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def traveller_age_profile_by_country(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per residence country: records, travellers with an age, mean age, and shares of
     minors and over-65s among those with an age."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     agg = build.clean.groupBy(F.col("i94res").alias("country_code")).agg(
         _count("records"), F.count("i94bir").alias("aged"), F.avg("i94bir").alias("mean_age"),
         F.count_if(F.col("i94bir") < 18).alias("_minors"),
@@ -149,10 +149,10 @@ def traveller_age_profile_by_country(spark: SparkSession, source_dir: str) -> Da
                       _pct(F.col("_over65"), F.col("aged")).alias("over65_pct"))
 
 
-def open_admissions_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def open_admissions_by_country(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Possible overstays per residence country: open records (no departure) whose
     admitted-until date (MMddyyyy) falls before 2017-01-01."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     is_open = F.col("depdate").isNull()
     until = F.try_to_date(F.col("dtaddto"), "MMddyyyy")
     agg = build.clean.groupBy(F.col("i94res").alias("country_code")).agg(
@@ -166,9 +166,9 @@ def open_admissions_by_country(spark: SparkSession, source_dir: str) -> DataFram
 # ---- ports ------------------------------------------------------------------------------
 
 
-def arrivals_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_port(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arrivals per port with the port's label and the airfield found for its code."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     cat = build.catalog
     counts = build.fact_natural.groupBy(F.col("iata_code_i94port").alias("port_code")).agg(
         _count(), F.count_if(F.col("i94mode") == 1).alias("air_arrivals"))
@@ -180,9 +180,9 @@ def arrivals_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
                       "air_arrivals")
 
 
-def port_airport_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def port_airport_coverage(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How far port codes overlap airfield codes, as one row."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     listed = labels_of(build.catalog.df, "i94prtl").count()
     ports = (build.fact_natural.groupBy(F.col("iata_code_i94port").alias("port")).agg(_count()))
     codes = build.airport.select(F.col("iata_code").alias("port"), F.lit(True).alias("_match"))
@@ -199,18 +199,18 @@ def port_airport_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
                       .alias("matched_pct"))
 
 
-def top_ports_per_airline(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+def top_ports_per_airline(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, n: int = 3) -> DataFrame:
     """Each carrier's ``n`` busiest ports (ties by port code)."""
-    fact = WarehouseBuild(spark, source_dir).fact_natural
+    fact = WarehouseBuild(spark, source_dir, warehouse_dir).fact_natural
     counts = (fact.where(F.col("airline").isNotNull() & F.col("iata_code_i94port").isNotNull())
                   .groupBy("airline", F.col("iata_code_i94port").alias("port_code")).agg(_count()))
     top = top_n_per_group(counts, ["airline"], [F.desc("arrivals"), F.asc("port_code")], n)
     return top.select("airline", "rank", "port_code", "arrivals")
 
 
-def top_countries_per_port(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+def top_countries_per_port(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, n: int = 5) -> DataFrame:
     """Each port's ``n`` leading residence countries and their share of the port."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     fact = build.fact_natural
     counts = (fact.where(F.col("iata_code_i94port").isNotNull() & F.col("country_code_i94res").isNotNull())
                   .groupBy(F.col("iata_code_i94port").alias("port_code"),
@@ -221,9 +221,9 @@ def top_countries_per_port(spark: SparkSession, source_dir: str, n: int = 5) ->
     return out.select("port_code", "rank", "country_code", "country_name", "arrivals", "share")
 
 
-def port_state_flows(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+def port_state_flows(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, n: int = 3) -> DataFrame:
     """Each port's ``n`` leading states of stay and their share of the port."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     fact = build.fact_natural
     counts = (fact.where(F.col("iata_code_i94port").isNotNull() & F.col("state_code_i94addr").isNotNull())
                   .groupBy(F.col("iata_code_i94port").alias("port_code"),
@@ -239,7 +239,7 @@ def port_state_flows(spark: SparkSession, source_dir: str, n: int = 3) -> DataFr
 EXACT_BELOW = 1000
 
 
-def approx_distinct_travellers_by_port(spark: SparkSession, source_dir: str,
+def approx_distinct_travellers_by_port(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                                        rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Approximate distinct admission numbers per port.
 
@@ -251,7 +251,7 @@ def approx_distinct_travellers_by_port(spark: SparkSession, source_dir: str,
     ports, so their work is bounded by ``exact_below`` pairs per port; large ports keep
     the sketch, whose error is far inside 5% there.
     """
-    typed = WarehouseBuild(spark, source_dir).nonempty_arrivals
+    typed = WarehouseBuild(spark, source_dir, warehouse_dir).nonempty_arrivals
     rows = (typed.where(F.col("i94port").isNotNull() & F.col("admnum").isNotNull())
                  .select(F.col("i94port").alias("port_code"), "admnum"))
     estimates = materialize(rows.groupBy("port_code").agg(
@@ -277,9 +277,9 @@ def _through_dimension(build: WarehouseBuild, name: str, take: list[str]) -> Dat
     return joined.select(*[F.col(alias).alias(c) for c, alias in wanted.items()], "arrivals")
 
 
-def arrivals_by_visa_class(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_visa_class(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arrivals per visa class and admission class through the visa dimension."""
-    per_member = _through_dimension(WarehouseBuild(spark, source_dir), "visa",
+    per_member = _through_dimension(WarehouseBuild(spark, source_dir, warehouse_dir), "visa",
                                     ["i94visa", "visatype", "visapost"])
     agg = per_member.groupBy("i94visa", "visatype").agg(
         F.sum("arrivals").cast("bigint").alias("arrivals"),
@@ -289,9 +289,9 @@ def arrivals_by_visa_class(spark: SparkSession, source_dir: str) -> DataFrame:
                          "arrivals", "posts", "pct_of_class")
 
 
-def arrivals_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_status(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arrivals per status combination with the flags spelled out."""
-    joined = _through_dimension(WarehouseBuild(spark, source_dir), "status",
+    joined = _through_dimension(WarehouseBuild(spark, source_dir, warehouse_dir), "status",
                                 ["arrival_flag", "departure_flag", "match_flag"])
     return joined.select("status_flag_id", "arrival_flag", "departure_flag", "match_flag",
                          _case(F.col("arrival_flag"), FLAG_WORDS).alias("arrival_word"),
@@ -299,18 +299,18 @@ def arrivals_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
                          "arrivals")
 
 
-def arrivals_by_gender_and_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_gender_and_age_band(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arrivals per gender and ten-year birth cohort through the migrant dimension."""
-    joined = _through_dimension(WarehouseBuild(spark, source_dir), "migrant", ["birth_year", "gender"])
+    joined = _through_dimension(WarehouseBuild(spark, source_dir, warehouse_dir), "migrant", ["birth_year", "gender"])
     cohort = (F.floor(F.col("birth_year") / 10) * 10).cast("int")
     return (joined.groupBy("gender", cohort.alias("cohort"))
                   .agg(F.sum("arrivals").cast("bigint").alias("arrivals")))
 
 
-def stay_length_by_visa_class(spark: SparkSession, source_dir: str) -> DataFrame:
+def stay_length_by_visa_class(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Length of stay per visa class: records, stays, mean and longest stay, share still
     without a departure, and records departing before arriving."""
-    clean = WarehouseBuild(spark, source_dir).clean
+    clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean
     stay = _stay()
     agg = clean.groupBy("i94visa").agg(
         _count("records"), F.count(stay).alias("stays"), F.avg(stay).alias("mean_stay"),
@@ -320,11 +320,11 @@ def stay_length_by_visa_class(spark: SparkSession, source_dir: str) -> DataFrame
                       _pct(F.col("_open"), F.col("records")).alias("open_pct"), "bad_dates")
 
 
-def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str,
+def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                                   accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile stay per visa class (Greenwald-Khanna
     sketches, rank error 1/accuracy), with the exact number of stays."""
-    clean = WarehouseBuild(spark, source_dir).clean
+    clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean
     stays = clean.select("i94visa", _stay().alias("stay")).where(F.col("stay").isNotNull())
     q = F.percentile_approx("stay", [0.5, 0.9], accuracy)
     agg = stays.groupBy("i94visa").agg(_count("stays"), q.alias("_q"))
@@ -332,12 +332,12 @@ def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str,
                       F.col("_q")[1].cast("int").alias("p90"))
 
 
-def admission_number_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+def admission_number_reuse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Admission numbers found on two or more distinct records, with their first and last
     arrival day and the number of ports. Every figure is a distinct count or an extreme,
     which exact copies of a record cannot change, so the typed rows are used without the
     cleaner's deduplication shuffle."""
-    typed = WarehouseBuild(spark, source_dir).nonempty_arrivals
+    typed = WarehouseBuild(spark, source_dir, warehouse_dir).nonempty_arrivals
     day = epoch_days_to_date(F.col("arrdate"))
     agg = (typed.where(F.col("admnum").isNotNull()).groupBy("admnum").agg(
         F.countDistinct("cicid").alias("records"), F.min(day).alias("first_arrival"),
@@ -348,9 +348,9 @@ def admission_number_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- dates --------------------------------------------------------------------------------
 
 
-def monthly_arrivals_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_arrivals_by_mode(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arrivals per calendar month of arrival and travel mode, through the date dimension."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     per_day = build.fact_natural.groupBy("date_id_arrdate", "i94mode").agg(_count())
     joined = lookup_join(per_day, build.date, [("date_id_arrdate", "date_id")], ["year", "month"],
                          how="inner")
@@ -359,10 +359,10 @@ def monthly_arrivals_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
                       "arrivals")
 
 
-def arrivals_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_weekday(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arrivals and departures per weekday (Sunday 1), using the date dimension in both
     roles; all seven weekdays are returned."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     fact = build.fact_natural
     days = build.date.select("date_id", "weekday")
 
@@ -378,11 +378,11 @@ def arrivals_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
                       F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures"))
 
 
-def late_records_by_extract_month(spark: SparkSession, source_dir: str,
+def late_records_by_extract_month(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                                   filing_grace_days: int = 30) -> DataFrame:
     """Per extract month: records, records arriving in an earlier month than their
     extract, filings more than ``filing_grace_days`` after arrival, unreadable filings."""
-    clean = WarehouseBuild(spark, source_dir).clean
+    clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean
     arrived = epoch_days_to_date(F.col("arrdate"))
     filed = F.try_to_date(F.col("dtadfile"), "yyyyMMdd")
     late_arrival = (F.year(arrived) * 12 + F.month(arrived)) < (F.col("i94yr") * 12 + F.col("i94mon"))
@@ -395,10 +395,10 @@ def late_records_by_extract_month(spark: SparkSession, source_dir: str,
 # ---- states -------------------------------------------------------------------------------
 
 
-def arrivals_by_state_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_state_per_capita(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arrivals per state of stay against its population: per 100,000 residents and the
     foreign-born share."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     counts = (build.fact_natural.where(F.col("state_code_i94addr").isNotNull())
                    .groupBy(F.col("state_code_i94addr").alias("state_code")).agg(_count()))
     pops = build.demographics.groupBy("state_code").agg(
@@ -413,23 +413,23 @@ def arrivals_by_state_per_capita(spark: SparkSession, source_dir: str) -> DataFr
 # ---- temperature and airfields --------------------------------------------------------------
 
 
-def temperature_trend_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def temperature_trend_by_country(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Yearly mean temperature per country since 2010 from cleaned city readings."""
-    temp = WarehouseBuild(spark, source_dir).clean_temperature
+    temp = WarehouseBuild(spark, source_dir, warehouse_dir).clean_temperature
     return temp.groupBy(F.col("Country").alias("country"), F.year("dt").alias("year")).agg(
         F.round(F.avg("AverageTemperature"), 2).alias("mean_temperature"),
         _count("readings"), F.countDistinct("City").alias("cities"))
 
 
-def temperature_histogram(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
+def temperature_histogram(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, bins: int = 10) -> DataFrame:
     """Cleaned monthly temperatures in ``bins`` equal-width bins, empty bins included."""
-    temp = WarehouseBuild(spark, source_dir).clean_temperature
+    temp = WarehouseBuild(spark, source_dir, warehouse_dir).clean_temperature
     return histogram(temp, "AverageTemperature", bins)
 
 
-def airports_by_country_and_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def airports_by_country_and_type(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Airfield inventory per country and type."""
-    air = WarehouseBuild(spark, source_dir).clean_airports
+    air = WarehouseBuild(spark, source_dir, warehouse_dir).clean_airports
     return air.groupBy("iso_country", "type").agg(
         _count("airfields"), F.count("iata_code").alias("with_iata"),
         F.min("elevation_ft").alias("min_elevation_ft"), F.max("elevation_ft").alias("max_elevation_ft"),
@@ -468,21 +468,21 @@ def slice_arrivals(build: WarehouseBuild, attributes: list[tuple[str, str]]) ->
     return with_share(out, "arrivals", "pct")
 
 
-def arrivals_by_dimension(spark: SparkSession, source_dir: str,
+def arrivals_by_dimension(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                           attributes: list[tuple[str, str]] | None = None) -> DataFrame:
     """Generic slicing of arrivals by dimension attributes in any role; by default by the
     residence country's name and the visa class."""
     attributes = attributes or [("country_code_i94res", "country_name"), ("visa_id", "i94visa")]
-    return slice_arrivals(WarehouseBuild(spark, source_dir), attributes)
+    return slice_arrivals(WarehouseBuild(spark, source_dir, warehouse_dir), attributes)
 
 
 # ---- further questions --------------------------------------------------------------------------
 
 
-def stay_length_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+def stay_length_by_port(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Length of stay per port of entry: records, stays, mean and longest stay, and the
     share of records still without a departure, with the port's label."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     stay = _stay()
     agg = (build.clean.where(F.col("i94port").isNotNull())
                 .groupBy(F.col("i94port").alias("port_code")).agg(
@@ -494,10 +494,10 @@ def stay_length_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
                       _pct(F.col("_open"), F.col("records")).alias("open_pct"))
 
 
-def arrivals_by_airport_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrivals_by_airport_type(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Arrivals at ports that match an airfield, per airfield type and continent: ports
     matched, arrivals, and share of all matched arrivals."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
     per_port = (build.fact_natural.where(F.col("iata_code_i94port").isNotNull())
                      .groupBy(F.col("iata_code_i94port").alias("port_code")).agg(_count()))
     matched = lookup_join(per_port, build.airport, [("port_code", "iata_code")],

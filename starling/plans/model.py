@@ -28,6 +28,7 @@ from starling.plans.cleaning import (
 from starling.schemas import CLEAN_ARRIVAL_COLUMNS, SURROGATE_DIMENSIONS
 from starling.sources.conform import conform_arrivals_df
 from starling.sources.labels import VISA_CLASSES, country_lookup_df, parse_label_lines
+from starling.sources.sinks import read_parquet
 from starling.sources.tables import read_source
 
 #: Natural-key columns of arrivals that the surrogate-key dimensions are built from.
@@ -143,15 +144,28 @@ def fact_without_ids(clean: DataFrame) -> DataFrame:
 
 
 class WarehouseBuild:
-    """The warehouse jobs of one run over a folder of raw sources."""
+    """The warehouse jobs of one run over a folder of raw sources.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    With ``warehouse_dir`` (a folder written by the full build), the seven dimensions and
+    the fact are read from storage instead of being rebuilt, so questions over a loaded
+    warehouse skip the cleaning shuffle and the numbering jobs; cleaned arrivals and the
+    label catalog still come from the raw sources.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.warehouse_dir = warehouse_dir
 
     def raw(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name)
 
+    def stored(self, name: str) -> DataFrame | None:
+        """Warehouse table ``name`` as stored, or None without a warehouse folder."""
+        if self.warehouse_dir is None:
+            return None
+        return read_parquet(self.spark, self.warehouse_dir, name)
+
     # sources
     @cached_property
     def conformed(self) -> DataFrame:
@@ -199,9 +213,12 @@ class WarehouseBuild:
         return materialize(self.nonempty_arrivals.select(*NATURAL_KEY_COLUMNS).distinct())
 
     def surrogate(self, name: str) -> Sized:
-        """Dimension ``name`` (visa, status or migrant), numbered once per run."""
+        """Dimension ``name`` (visa, status or migrant), numbered once per run (or read
+        from the stored warehouse, counted from Parquet metadata)."""
         if name not in self._numbered:
-            self._numbered[name] = surrogate_dimension(self.key_members.df, name)
+            stored = self.stored(name)
+            self._numbered[name] = (Sized(stored, stored.count()) if stored is not None
+                                    else surrogate_dimension(self.key_members.df, name))
         return self._numbered[name]
 
     @cached_property
@@ -226,24 +243,29 @@ class WarehouseBuild:
 
     @cached_property
     def demographics(self) -> DataFrame:
-        return state_demographics(self.clean_demographics)
+        stored = self.stored("demographics")
+        return stored if stored is not None else state_demographics(self.clean_demographics)
 
     @cached_property
     def airport(self) -> DataFrame:
-        return airport_dimension(self.clean_airports)
+        stored = self.stored("airport")
+        return stored if stored is not None else airport_dimension(self.clean_airports)
 
     @cached_property
     def country_temperature(self) -> DataFrame:
-        return country_temperature_dimension(self.clean_temperature, self.countries)
+        stored = self.stored("country_temperature")
+        return stored if stored is not None else country_temperature_dimension(self.clean_temperature, self.countries)
 
     @cached_property
     def date(self) -> DataFrame:
-        return date_dimension(arrival_days(self.nonempty_arrivals))
+        stored = self.stored("date")
+        return stored if stored is not None else date_dimension(arrival_days(self.nonempty_arrivals))
 
     # fact
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_from_clean(self.clean, self._surrogates)
+        stored = self.stored("fact_immigration")
+        return stored if stored is not None else fact_from_clean(self.clean, self._surrogates)
 
     @cached_property
     def fact_strict(self) -> DataFrame:
@@ -251,6 +273,8 @@ class WarehouseBuild:
 
     @cached_property
     def fact_natural(self) -> DataFrame:
+        if self.warehouse_dir is not None:
+            return self.fact.drop("visa_id", "status_flag_id", "migrant_id")
         return fact_without_ids(self.clean)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -102,28 +102,28 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 # ---- queries over a raw source folder ---------------------------------------------------------
 
 
-def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_row_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each of the eight warehouse tables must hold at least one row."""
-    return row_counts(WarehouseBuild(spark, source_dir).tables())
+    return row_counts(WarehouseBuild(spark, source_dir, warehouse_dir).tables())
 
 
-def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_primary_keys(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """NULL and repeated primary keys of the eight warehouse tables."""
-    return primary_keys(WarehouseBuild(spark, source_dir).tables())
+    return primary_keys(WarehouseBuild(spark, source_dir, warehouse_dir).tables())
 
 
-def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Matched, orphan and NULL rows of each of the fact's nine foreign keys."""
-    return foreign_keys(WarehouseBuild(spark, source_dir).tables())
+    return foreign_keys(WarehouseBuild(spark, source_dir, warehouse_dir).tables())
 
 
-def check_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_completeness(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reconcile source and fact: raw rows and ids, cleaned rows, fact rows, and ids of
     cleaned records missing from the fact (an anti join on the record id).
 
     All five figures come from one job: a union of one-row aggregates, in which the
     cleaned arrivals' deduplication exchange is shared by the branches that use it."""
-    build = WarehouseBuild(spark, source_dir)
+    build = WarehouseBuild(spark, source_dir, warehouse_dir)
 
     def figure(name: str, df: DataFrame, agg) -> DataFrame:
         return df.agg(agg.cast("bigint").alias("value")).select(F.lit(name).alias("figure"), "value")
@@ -145,12 +145,12 @@ def check_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
                "lost_ids bigint, passed boolean")
 
 
-def warehouse_quality_report(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+def warehouse_quality_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, output_dir: str | None = None,
                              fail_on_broken_key: bool = True) -> DataFrame:
     """Quality gate after a load: writes the combined report as a table and raises
     :class:`QualityGateError` when a primary-key check fails. Returns the stored report."""
     folder = output_dir or scratch_folder(spark, "quality")
-    report = quality_report(WarehouseBuild(spark, source_dir).tables())
+    report = quality_report(WarehouseBuild(spark, source_dir, warehouse_dir).tables())
     write_parquet(report.coalesce(1), folder, "quality_report")
     stored = read_parquet(spark, folder, "quality_report")
     if fail_on_broken_key:
