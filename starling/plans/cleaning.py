@@ -17,6 +17,7 @@ from starling.functions.text import title_case
 from starling.operators.clean import clean_report, clean_table
 from starling.operators.profile import missing_profile
 from starling.schemas import ARRIVAL_SPARSE_COLUMNS, CLEAN_ARRIVAL_COLUMNS
+from starling.session import run_concurrently
 from starling.sources.conform import conform_arrivals_df
 from starling.sources.tables import read_source
 
@@ -144,9 +145,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def clean_table_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the generic cleaner would remove from each raw source as read, with no
-    protected columns: sparse columns, surplus copies and empty rows."""
-    return _union([clean_report(read_source(spark, source_dir, t), t)
-                   for t in ("arrivals", "temperature", "demographics", "airports")])
+    protected columns: sparse columns, surplus copies and empty rows. The four
+    sparse-column decisions (one profile job each) run concurrently."""
+    tables = ("arrivals", "temperature", "demographics", "airports")
+    reports = run_concurrently({t: (lambda t=t: clean_report(read_source(spark, source_dir, t), t))
+                                for t in tables})
+    return _union([reports[t] for t in tables])
 
 
 def loose_sparse_columns(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from starling.plans.cleaning import (
 )
 from starling.schemas import CLEAN_ARRIVAL_COLUMNS, SURROGATE_DIMENSIONS
 from starling.sources.conform import conform_arrivals_df
+from starling.session import run_concurrently
 from starling.sources.labels import VISA_CLASSES, country_lookup_df, parse_label_lines
 from starling.sources.sinks import read_parquet
 from starling.sources.tables import read_source
@@ -227,6 +228,13 @@ class WarehouseBuild:
 
     @property
     def _surrogates(self) -> dict[str, Sized]:
+        """All three surrogate-key dimensions; missing ones are numbered concurrently
+        (after their shared member table exists)."""
+        missing = [n for n in SURROGATE_DIMENSIONS if n not in self._numbered]
+        if missing and self.warehouse_dir is None:
+            members = self.key_members.df
+            self._numbered.update(run_concurrently(
+                {n: (lambda n=n: surrogate_dimension(members, n)) for n in missing}))
         return {n: self.surrogate(n) for n in SURROGATE_DIMENSIONS}
 
     @property
@@ -279,8 +287,9 @@ class WarehouseBuild:
 
     def tables(self) -> dict[str, DataFrame]:
         """The eight warehouse tables by stored name."""
+        numbered = self._surrogates
         return {
-            "migrant": self.migrant, "status": self.status, "visa": self.visa,
+            "migrant": numbered["migrant"].df, "status": numbered["status"].df, "visa": numbered["visa"].df,
             "demographics": self.demographics, "airport": self.airport,
             "country_temperature": self.country_temperature, "date": self.date,
             "fact_immigration": self.fact,

@@ -101,3 +101,17 @@ def ship_package(spark: SparkSession) -> None:
             zf.write(path, path.relative_to(package.parent).as_posix())
     sc.addPyFile(str(archive))
     _SHIPPED.add(key)
+
+
+def run_concurrently(tasks: dict, max_workers: int | None = None) -> dict:
+    """Run independent Spark actions from driver threads so that small jobs (numbering
+    several dimensions, writing several tables) share the executors instead of queueing
+    one behind another. ``tasks`` maps a name to a zero-argument callable; returns the
+    results by name and re-raises the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
