@@ -27,14 +27,16 @@ RAW_TABLES = ("arrivals", "arrival_sample", "temperature", "demographics", "airp
 # ---- arrivals ------------------------------------------------------------------------
 
 
-def clean_arrivals_df(conformed: DataFrame) -> DataFrame:
+def clean_arrivals_df(conformed: DataFrame, dedupe: str = "auto") -> DataFrame:
     """Typed arrivals -> cleaned arrivals.
 
     The three near-empty columns are dropped, every other column is kept; rows equal in
     all kept columns are kept once, all-NULL rows dropped, then ``i94addr`` upper-cased
     in place (after deduplication, so rows differing only in its case both stay).
+    ``dedupe`` chooses the deduplication strategy (see ``operators.clean.distinct_rows``).
     """
-    cleaned, _ = clean_table(conformed, keep=CLEAN_ARRIVAL_COLUMNS, drop=ARRIVAL_SPARSE_COLUMNS)
+    cleaned, _ = clean_table(conformed, keep=CLEAN_ARRIVAL_COLUMNS, drop=ARRIVAL_SPARSE_COLUMNS,
+                             dedupe=dedupe)
     return cleaned.withColumn("i94addr", F.upper("i94addr")).select(*CLEAN_ARRIVAL_COLUMNS)
 
 
