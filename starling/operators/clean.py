@@ -136,26 +136,38 @@ def clean_table(df: DataFrame, keep=(), drop=(), threshold: float = 90.0,
     return cleaned, dropped
 
 
+def row_counts_with_distinct(df: DataFrame, dedupe: str = "auto", **distinct_aggs) -> DataFrame:
+    """One row: ``rows`` (all rows), ``distinct_rows`` (whole-row distinct, NULL equal to
+    NULL, NaN equal to NaN) and any further aggregates named in ``distinct_aggs``
+    evaluated over the distinct rows. The two sides are combined without a join: each is
+    a one-row aggregate, stacked and folded with ``max``."""
+    distinct = distinct_rows(df, dedupe)
+    extra = list(distinct_aggs)
+    totals = df.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows", F.lit(None).cast("bigint").alias("distinct_rows"),
+        *[F.lit(None).cast("bigint").alias(n) for n in extra])
+    counted = distinct.agg(F.count(F.lit(1)).alias("distinct_rows"),
+                           *[agg.alias(n) for n, agg in distinct_aggs.items()]).select(
+        F.lit(None).cast("bigint").alias("rows"), "distinct_rows",
+        *[F.col(n).cast("bigint").alias(n) for n in extra])
+    return totals.unionByName(counted).agg(
+        *[F.max(c).alias(c) for c in ["rows", "distinct_rows"] + extra])
+
+
 def clean_report(df: DataFrame, table_name: str, keep=(), threshold: float = 90.0,
-                 loose: bool = False) -> DataFrame:
+                 loose: bool = False, dedupe: str = "auto") -> DataFrame:
     """What the generic cleaner removes from ``df``, as one row:
     ``(table_name, rows_in, dropped_columns, duplicate_rows, empty_rows, rows_out)``.
 
     duplicate_rows = rows minus distinct rows over the remaining columns; empty_rows
-    counts all-missing rows after deduplication. One grouping job computes all three
-    counts.
+    counts all-missing rows after deduplication (both from :func:`row_counts_with_distinct`).
     """
     dropped = sparse_columns(df, threshold, keep, loose)
     rest = df.drop(*dropped)
-    groups = rest.groupBy(*[F.col(f"`{c}`") for c in rest.columns]).agg(
-        F.count(F.lit(1)).alias("_n"))
-    empty = all_missing(rest)
-    counts = groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_in"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.count_if(empty).alias("empty_rows"))
+    counts = row_counts_with_distinct(rest, dedupe, empty_rows=F.count_if(all_missing(rest)))
     names = F.array(*[F.lit(c) for c in sorted(dropped)]).cast("array<string>")
     return counts.select(
-        F.lit(table_name).alias("table_name"), "rows_in", names.alias("dropped_columns"),
-        (F.col("rows_in") - F.col("_distinct")).alias("duplicate_rows"), "empty_rows",
-        (F.col("_distinct") - F.col("empty_rows")).alias("rows_out"))
+        F.lit(table_name).alias("table_name"), F.col("rows").alias("rows_in"),
+        names.alias("dropped_columns"),
+        (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"), "empty_rows",
+        (F.col("distinct_rows") - F.col("empty_rows")).alias("rows_out"))

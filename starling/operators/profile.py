@@ -63,18 +63,17 @@ def column_summary(df: DataFrame, table_name: str) -> DataFrame:
     return unpivot_stats(one, rows)
 
 
-def distinct_row_check(df: DataFrame, table_name: str) -> DataFrame:
+def distinct_row_check(df: DataFrame, table_name: str, dedupe: str = "auto") -> DataFrame:
     """``(table_name, rows, distinct_rows, surplus, all_unique)`` over whole rows; NULL
-    equals NULL and NaN equals NaN (Spark's grouping semantics). The grouping runs with
-    map-side partial aggregation, so a hot group of copies collapses before the shuffle."""
-    cols = [_q(c) for c in df.columns]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-    ).select(F.lit(table_name).alias("table_name"), "rows", "distinct_rows",
-             (F.col("rows") - F.col("distinct_rows")).alias("surplus"),
-             (F.col("rows") == F.col("distinct_rows")).alias("all_unique"))
+    equals NULL and NaN equals NaN. The distinct count uses the exact whole-row
+    deduplication of the cleaner (partial aggregation first, so a hot group of copies
+    collapses before any shuffle; fingerprints on large inputs)."""
+    from starling.operators.clean import row_counts_with_distinct
+
+    counts = row_counts_with_distinct(df, dedupe)
+    return counts.select(F.lit(table_name).alias("table_name"), "rows", "distinct_rows",
+                         (F.col("rows") - F.col("distinct_rows")).alias("surplus"),
+                         (F.col("rows") == F.col("distinct_rows")).alias("all_unique"))
 
 
 def histogram(values: DataFrame, value_col: str, bins: int = 10) -> DataFrame:

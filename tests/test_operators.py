@@ -142,3 +142,13 @@ def test_fingerprint_cleaning_matches_plain_cleaning(spark, sf001):
     with constraint_propagation_off(spark):
         fingerprinted = sorted(map(repr, clean_arrivals_df(conformed, dedupe="fingerprint").collect()))
     assert fingerprinted == plain
+
+
+def test_cleaning_report_is_the_same_with_fingerprints(spark, odd):
+    from starling.operators.clean import clean_report
+
+    raw = spark.read.parquet(f"{odd}/arrivals.parquet")
+    plain = clean_report(raw, "arrivals", dedupe="shuffle").first()
+    with constraint_propagation_off(spark):
+        fingerprinted = clean_report(raw, "arrivals", dedupe="fingerprint").first()
+    assert plain == fingerprinted
