@@ -6,7 +6,8 @@ them. Its plan, in Spark terms:
 * ``clean_arrivals`` — conform + whole-row ``distinct`` (the one big shuffle);
 * surrogate-key members — one partial aggregation over the natural-key columns of
   the typed, non-empty arrival rows (no full deduplication is needed for member sets),
-  checkpointed; visa, status and migrant members are numbered from that small table;
+  checkpointed; visa, status and migrant members are numbered from that small table,
+  the three numbering jobs running concurrently;
 * fact — broadcast hash joins of cleaned arrivals to the three numbered dimensions,
   each broadcast only after its exact row count is checked;
 * date members — ``explode`` of arrival and departure days with partial aggregation.
