@@ -67,3 +67,11 @@ def test_comment_left_open_swallows_lines_until_it_closes(spark):
     got = {(f, c, lab) for f, c, lab in parse_label_lines(df, with_visa=False).collect()}
     assert got == {("kept", "B", "y")} == plain_parse(lines) - {
         ("i94visa", "1", "Business"), ("i94visa", "2", "Pleasure"), ("i94visa", "3", "Student")}
+
+
+def test_files_parse_independently(spark, tmp_path):
+    (tmp_path / "a.sas").write_bytes(b"value $p\r\n 'A' = 'alpha'\r\n/* left open\r\n")
+    (tmp_path / "b.sas").write_bytes(b" 'Z' = 'not in a block'\r\nvalue m\r\n 1 = 'Air' ;\r\n")
+    lines = read_label_files(spark, str(tmp_path))
+    got = {(f, c, lab) for f, c, lab in parse_label_lines(lines, source="source", with_visa=False).collect()}
+    assert got == {("p", "A", "alpha"), ("m", "1", "Air")}
