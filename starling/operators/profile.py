@@ -82,33 +82,31 @@ def histogram(values: DataFrame, value_col: str, bins: int = 10) -> DataFrame:
     ``lo``/``hi`` are the extremes; bin b (1..bins) holds lo+(b-1)*w <= v < lo+b*w and the
     last bin also holds hi. Every bin is returned (empty ones with count 0); lo = hi gives
     a single bin with lower = upper = lo; no values give no rows.
-    Output: ``(bin, lower, upper, count)``.
+    Output: ``(bin, lower, upper, count)``. The extremes are scalar subqueries, so the
+    whole histogram is one lazy plan: a stats aggregate, then one grouping by bin.
     """
     spark = values.sparkSession
-    v = F.col(value_col)
-    present = values.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = present.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
-                        F.count(F.lit(1)).alias("n")).first()
-    empty = "bin int, lower double, upper double, count bigint"
-    if stats is None or stats["n"] == 0:
-        return spark.createDataFrame([], empty)
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    if lo == hi:
-        return present.agg(F.count(F.lit(1)).alias("count")).select(
-            F.lit(1).alias("bin"), F.lit(lo).alias("lower"), F.lit(lo).alias("upper"), "count")
-    width = (hi - lo) / bins
+    present = values.select(F.col(value_col).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    stats = present.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
+    lo, hi, n = (stats.select(c).scalar() for c in ("lo", "hi", "n"))
+    width = (hi - lo) / F.lit(bins)
+    single = hi == lo
 
     def lower_of(b):
-        return F.lit(lo) + (b - F.lit(1)).cast("double") * F.lit(width)
+        return F.when(single, lo).otherwise(lo + (b - F.lit(1)).cast("double") * width)
 
-    guess = F.least(F.greatest(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int") + 1,
+    def upper_of(b):
+        return F.when(single, lo).otherwise(lo + b.cast("double") * width)
+
+    guess = F.least(F.greatest(F.floor(F.try_divide(F.col("v") - lo, width)).cast("int") + 1,
                                F.lit(1)), F.lit(bins))
     # Correct floating-point guesses so membership follows the stated edges exactly.
     b = F.when((guess > 1) & (F.col("v") < lower_of(guess)), guess - 1).otherwise(guess)
     b = F.when((b < bins) & (F.col("v") >= lower_of(b + 1)), b + 1).otherwise(b)
+    b = F.when(single, F.lit(1)).otherwise(b)
     counts = present.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    axis = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    axis = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+                 .where((n > 0) & (~single | (F.col("bin") == 1))))
     return (axis.join(counts, "bin", "left")
-                .select("bin", lower_of(F.col("bin")).alias("lower"),
-                        lower_of(F.col("bin") + 1).alias("upper"),
+                .select("bin", lower_of(F.col("bin")).alias("lower"), upper_of(F.col("bin")).alias("upper"),
                         F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
