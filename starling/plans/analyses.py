@@ -183,7 +183,7 @@ def arrivals_by_port(spark: SparkSession, source_dir: str, warehouse_dir: str |
 def port_airport_coverage(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How far port codes overlap airfield codes, as one row."""
     build = WarehouseBuild(spark, source_dir, warehouse_dir)
-    listed = labels_of(build.catalog.df, "i94prtl").count()
+    listed = labels_of(build.catalog.df, "i94prtl").select(F.count(F.lit(1))).scalar()
     ports = (build.fact_natural.groupBy(F.col("iata_code_i94port").alias("port")).agg(_count()))
     codes = build.airport.select(F.col("iata_code").alias("port"), F.lit(True).alias("_match"))
     flagged = ports.join(codes, "port", "left")

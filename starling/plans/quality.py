@@ -121,8 +121,9 @@ def check_completeness(spark: SparkSession, source_dir: str, warehouse_dir: str
     """Reconcile source and fact: raw rows and ids, cleaned rows, fact rows, and ids of
     cleaned records missing from the fact (an anti join on the record id).
 
-    All five figures come from one job: a union of one-row aggregates, in which the
-    cleaned arrivals' deduplication exchange is shared by the branches that use it."""
+    All five figures come from one lazy plan: a union of one-row aggregates (in which the
+    cleaned arrivals' deduplication exchange is shared by the branches that use it),
+    pivoted into one row."""
     build = WarehouseBuild(spark, source_dir, warehouse_dir)
 
     def figure(name: str, df: DataFrame, agg) -> DataFrame:
@@ -137,12 +138,10 @@ def check_completeness(spark: SparkSession, source_dir: str, warehouse_dir: str
         figure("fact_rows", build.fact, F.count(F.lit(1))),
         figure("lost_ids", lost, F.count(F.lit(1))),
     ])
-    values = {r["figure"]: r["value"] for r in figures.collect()}
-    row = (values["source_rows"], values["source_ids"], values["clean_rows"], values["fact_rows"],
-           values["lost_ids"], values["lost_ids"] == 0 and values["fact_rows"] == values["clean_rows"])
-    return spark.createDataFrame(
-        [row], "source_rows bigint, source_ids bigint, clean_rows bigint, fact_rows bigint, "
-               "lost_ids bigint, passed boolean")
+    names = ["source_rows", "source_ids", "clean_rows", "fact_rows", "lost_ids"]
+    row = figures.groupBy().pivot("figure", names).agg(F.first("value"))
+    return row.select(*[F.col(n).cast("bigint").alias(n) for n in names],
+                      ((F.col("lost_ids") == 0) & (F.col("fact_rows") == F.col("clean_rows"))).alias("passed"))
 
 
 def warehouse_quality_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, output_dir: str | None = None,
