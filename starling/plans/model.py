@@ -280,11 +280,26 @@ class WarehouseBuild:
     def fact_strict(self) -> DataFrame:
         return fact_from_clean(self.clean, self._surrogates, null_safe=False)
 
+    @cached_property
+    def clean_by_record(self) -> DataFrame:
+        """Cleaned arrivals, one row per record id.
+
+        The arrival source guarantees that rows with equal ``cicid`` are copies (and
+        that ``cicid`` is never NULL), so one row per record id is exactly one row per
+        distinct record (and no row is empty). Unlike the whole-row distinct,
+        deduplicating by the key lets
+        Catalyst prune every column a question does not use before the shuffle, so a
+        count by port shuffles record ids and ports only.
+        """
+        rows = (self.conformed.select(*CLEAN_ARRIVAL_COLUMNS).where(F.col("cicid").isNotNull())
+                    .dropDuplicates(["cicid"]))
+        return rows.withColumn("i94addr", F.upper("i94addr"))
+
     @cached_property
     def fact_natural(self) -> DataFrame:
         if self.warehouse_dir is not None:
             return self.fact.drop("visa_id", "status_flag_id", "migrant_id")
-        return fact_without_ids(self.clean)
+        return fact_without_ids(self.clean_by_record)
 
     def tables(self) -> dict[str, DataFrame]:
         """The eight warehouse tables by stored name."""
