@@ -47,88 +47,24 @@ def drop_all_missing_rows(df: DataFrame) -> DataFrame:
     return df.na.drop(how="all")
 
 
-#: Inputs scanned in at least this many partitions dedupe by fingerprint (see
-#: :func:`distinct_rows`); smaller ones use a plain ``distinct``.
-FINGERPRINT_MIN_PARTITIONS = 64
-
-
-def _fingerprint(df: DataFrame) -> list:
-    """Two independent hashes of the whole row (96 bits). Floats are normalised first
-    (every NaN alike, -0.0 as 0.0) so rows that ``distinct`` treats as equal hash equally."""
-    values = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            c = F.when(F.isnan(c), F.lit(float("nan")).cast(f.dataType)).otherwise(c + F.lit(0.0).cast(f.dataType))
-        values.append(c.alias(f.name))
-    row = F.struct(*values)
-    return [F.xxhash64(row).alias("_fp1"), F.hash(row).alias("_fp2")]
-
-
-def distinct_rows(df: DataFrame, strategy: str = "auto") -> DataFrame:
-    """Exact whole-row distinct (NULL equal to NULL).
-
-    ``shuffle``: Spark's ``distinct`` — every row crosses the network once (after a
-    map-side partial aggregation).
-    ``fingerprint``: only a 96-bit fingerprint per row is shuffled, to find the
-    fingerprints that occur more than once (a small, checkpointed set). Rows with a
-    unique fingerprint are unique rows and pass without a shuffle; only the rows whose
-    fingerprint repeats (true copies, plus any hash collision) go through an exact
-    ``distinct``. The result is exact either way. When the repeated set is too large to
-    broadcast, it falls back to ``shuffle``.
-    ``auto``: ``fingerprint`` for inputs scanned in at least
-    :data:`FINGERPRINT_MIN_PARTITIONS` partitions, in sessions with
-    ``spark.sql.constraintPropagation.enabled=false``.
-
-    The fingerprint plan joins the rows to the repeated set; above a wide projection of
-    casts and the empty-row filter, Catalyst's constraint propagation grows
-    exponentially with the column count, so that strategy needs constraint propagation
-    switched off (the documented setting for such plans) and refuses to run otherwise.
-    """
-    from starling.operators.joins import BROADCAST_MAX_ROWS
-    from starling.operators.keys import materialize
-
-    propagation = df.sparkSession.conf.get("spark.sql.constraintPropagation.enabled", "true")
-    propagation_on = str(propagation).lower() != "false"
-    if strategy == "auto":
-        large = df.rdd.getNumPartitions() >= FINGERPRINT_MIN_PARTITIONS
-        strategy = "fingerprint" if large and not propagation_on else "shuffle"
-    if strategy == "shuffle":
-        return df.distinct()
-    if propagation_on:
-        raise ValueError("fingerprint deduplication needs spark.sql.constraintPropagation.enabled=false")
-    marked = df.select("*", *_fingerprint(df))
-    repeated = materialize(marked.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n"))
-                           .where(F.col("_n") > 1).select("_fp1", "_fp2", F.lit(True).alias("_repeated")))
-    if repeated.rows > BROADCAST_MAX_ROWS:
-        return df.distinct()
-    flagged = marked.join(F.broadcast(repeated.df), ["_fp1", "_fp2"], "left")
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    unique = flagged.where(F.col("_repeated").isNull()).select(*cols)
-    copies = flagged.where(F.col("_repeated").isNotNull()).select(*cols).distinct()
-    return unique.unionByName(copies)
-
-
 def index_columns(df: DataFrame) -> list[str]:
     """Leftover row-index columns: the lower-cased name contains ``unnamed``."""
     return [c for c in df.columns if "unnamed" in c.lower()]
 
 
 def clean_table(df: DataFrame, keep=(), drop=(), threshold: float = 90.0,
-                loose: bool = False, drop_index: bool = True,
-                dedupe: str = "auto") -> tuple[DataFrame, list[str]]:
+                loose: bool = False, drop_index: bool = True) -> tuple[DataFrame, list[str]]:
     """Generic clean. Returns the cleaned table and the dropped column names.
 
     ``drop`` columns are removed without profiling; ``keep`` columns are protected from
-    the sparse rule. Deduplication is an exact whole-row distinct (:func:`distinct_rows`,
-    ``dedupe`` picks its strategy; either way a hot group of copies collapses map-side
-    before any shuffle). Index columns are dropped last, so rows differing only in their
+    the sparse rule. Deduplication is an exact whole-row distinct; a hot group of copies
+    collapses map-side before the shuffle. Index columns are dropped last, so rows differing only in their
     index both stay.
     """
     forced = [c for c in drop if c in df.columns]
     rest = df.drop(*forced)
     dropped = forced + sparse_columns(rest, threshold, keep, loose)
-    cleaned = drop_all_missing_rows(distinct_rows(df.drop(*dropped), dedupe))
+    cleaned = drop_all_missing_rows(df.drop(*dropped).distinct())
     if drop_index:
         index = [c for c in index_columns(cleaned) if c not in dropped]
         cleaned = cleaned.drop(*index)
@@ -136,26 +72,18 @@ def clean_table(df: DataFrame, keep=(), drop=(), threshold: float = 90.0,
     return cleaned, dropped
 
 
-def row_counts_with_distinct(df: DataFrame, dedupe: str = "auto", **distinct_aggs) -> DataFrame:
+def row_counts_with_distinct(df: DataFrame, **distinct_aggs) -> DataFrame:
     """One row: ``rows`` (all rows), ``distinct_rows`` (whole-row distinct, NULL equal to
     NULL, NaN equal to NaN) and any further aggregates named in ``distinct_aggs``
-    evaluated over the distinct rows. The two sides are combined without a join: each is
-    a one-row aggregate, stacked and folded with ``max``."""
-    distinct = distinct_rows(df, dedupe)
-    extra = list(distinct_aggs)
-    totals = df.agg(F.count(F.lit(1)).alias("rows")).select(
-        "rows", F.lit(None).cast("bigint").alias("distinct_rows"),
-        *[F.lit(None).cast("bigint").alias(n) for n in extra])
-    counted = distinct.agg(F.count(F.lit(1)).alias("distinct_rows"),
-                           *[agg.alias(n) for n, agg in distinct_aggs.items()]).select(
-        F.lit(None).cast("bigint").alias("rows"), "distinct_rows",
-        *[F.col(n).cast("bigint").alias(n) for n in extra])
-    return totals.unionByName(counted).agg(
-        *[F.max(c).alias(c) for c in ["rows", "distinct_rows"] + extra])
+    evaluated over the distinct rows. One pass counts the copies of each distinct row."""
+    copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
+                      F.count(F.lit(1)).alias("distinct_rows"),
+                      *[agg.alias(n) for n, agg in distinct_aggs.items()])
 
 
 def clean_report(df: DataFrame, table_name: str, keep=(), threshold: float = 90.0,
-                 loose: bool = False, dedupe: str = "auto") -> DataFrame:
+                 loose: bool = False) -> DataFrame:
     """What the generic cleaner removes from ``df``, as one row:
     ``(table_name, rows_in, dropped_columns, duplicate_rows, empty_rows, rows_out)``.
 
@@ -164,7 +92,7 @@ def clean_report(df: DataFrame, table_name: str, keep=(), threshold: float = 90.
     """
     dropped = sparse_columns(df, threshold, keep, loose)
     rest = df.drop(*dropped)
-    counts = row_counts_with_distinct(rest, dedupe, empty_rows=F.count_if(all_missing(rest)))
+    counts = row_counts_with_distinct(rest, empty_rows=F.count_if(all_missing(rest)))
     names = F.array(*[F.lit(c) for c in sorted(dropped)]).cast("array<string>")
     return counts.select(
         F.lit(table_name).alias("table_name"), F.col("rows").alias("rows_in"),

@@ -139,7 +139,7 @@ def traveller_age_profile_by_country(spark: SparkSession, source_dir: str, wareh
     """Per residence country: records, travellers with an age, mean age, and shares of
     minors and over-65s among those with an age."""
     build = WarehouseBuild(spark, source_dir, warehouse_dir)
-    agg = build.clean.groupBy(F.col("i94res").alias("country_code")).agg(
+    agg = build.clean_by_record.groupBy(F.col("i94res").alias("country_code")).agg(
         _count("records"), F.count("i94bir").alias("aged"), F.avg("i94bir").alias("mean_age"),
         F.count_if(F.col("i94bir") < 18).alias("_minors"),
         F.count_if(F.col("i94bir") > 65).alias("_over65"))
@@ -155,7 +155,7 @@ def open_admissions_by_country(spark: SparkSession, source_dir: str, warehouse_d
     build = WarehouseBuild(spark, source_dir, warehouse_dir)
     is_open = F.col("depdate").isNull()
     until = F.try_to_date(F.col("dtaddto"), "MMddyyyy")
-    agg = build.clean.groupBy(F.col("i94res").alias("country_code")).agg(
+    agg = build.clean_by_record.groupBy(F.col("i94res").alias("country_code")).agg(
         _count("records"), F.count_if(is_open).alias("open_records"),
         F.count_if(is_open & (until < F.lit("2017-01-01").cast("date"))).alias("expired"))
     out = lookup_join(agg, build.countries, [("country_code", "country_code")], ["country_name"])
@@ -234,32 +234,18 @@ def port_state_flows(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return out.select("port_code", "rank", "state_code", "state_name", "arrivals", "share")
 
 
-#: Below this many estimated travellers a port is recounted exactly: there a single
-#: sketch collision could exceed the allowed relative error, and its pairs are few.
-EXACT_BELOW = 1000
-
-
 def approx_distinct_travellers_by_port(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
-                                       rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Approximate distinct admission numbers per port.
-
-    Distinct counts do not change when exact copies of a record are removed, so the
-    typed rows are used as they are, without the cleaner's deduplication shuffle.
-    Every port gets a HyperLogLog++ sketch (relative standard deviation ``rsd``; one
-    fixed-size sketch per port and task, merged after the shuffle). Ports whose estimate
-    is below ``exact_below`` are then counted exactly, restricted by a semi join to those
-    ports, so their work is bounded by ``exact_below`` pairs per port; large ports keep
-    the sketch, whose error is far inside 5% there.
+                                       log_nominal_entries: int = 14) -> DataFrame:
+    """Approximate distinct admission numbers per port, from one theta sketch of
+    ``2**log_nominal_entries`` entries each: exact up to that many, within about 1% beyond.
+
+    Distinct counts do not change when exact copies of a record are removed, so the typed
+    rows are used as they are, without the cleaner's deduplication shuffle.
     """
     typed = WarehouseBuild(spark, source_dir, warehouse_dir).nonempty_arrivals
-    rows = (typed.where(F.col("i94port").isNotNull() & F.col("admnum").isNotNull())
-                 .select(F.col("i94port").alias("port_code"), "admnum"))
-    estimates = materialize(rows.groupBy("port_code").agg(
-        F.approx_count_distinct("admnum", rsd).alias("travellers")))
-    small = estimates.df.where(F.col("travellers") < exact_below).select("port_code")
-    exact = (rows.join(broadcast_if_small(small, estimates.rows), "port_code", "left_semi")
-                 .groupBy("port_code").agg(F.countDistinct("admnum").alias("travellers")))
-    return estimates.df.where(F.col("travellers") >= exact_below).unionByName(exact)
+    rows = typed.where(F.col("i94port").isNotNull() & F.col("admnum").isNotNull())
+    return rows.groupBy(F.col("i94port").alias("port_code")).agg(
+        F.expr(f"theta_sketch_estimate(theta_sketch_agg(admnum, {log_nominal_entries}))").alias("travellers"))
 
 
 # ---- visas, status, travellers ------------------------------------------------------------
@@ -268,10 +254,14 @@ def approx_distinct_travellers_by_port(spark: SparkSession, source_dir: str, war
 def _through_dimension(build: WarehouseBuild, name: str, take: list[str]) -> DataFrame:
     """Fact rows counted per member of surrogate dimension ``name``: cleaned arrivals are
     counted per natural key first (map-side combine), then joined NULL-safely to the
-    numbered dimension, which yields each fact row's id and the ``take`` columns."""
+    numbered dimension, which yields each fact row's id and the ``take`` columns. A stored
+    fact is counted by its ids instead."""
     id_col, pairs = SURROGATE_DIMENSIONS[name]
     dim = build.surrogate(name)
-    counts = build.clean.groupBy(*[F.col(a) for a, _ in pairs]).agg(_count())
+    if build.warehouse_dir is None:
+        counts = build.clean_by_record.groupBy(*[F.col(a) for a, _ in pairs]).agg(_count())
+    else:
+        counts, pairs = build.fact.groupBy(id_col).agg(_count()), [(id_col, id_col)]
     wanted = {c: f"_dim_{c}" for c in [id_col] + take}
     joined = lookup_join(counts, dim.df, pairs, wanted, how="inner", null_safe=True, rows=dim.rows)
     return joined.select(*[F.col(alias).alias(c) for c, alias in wanted.items()], "arrivals")
@@ -310,7 +300,7 @@ def arrivals_by_gender_and_age_band(spark: SparkSession, source_dir: str, wareho
 def stay_length_by_visa_class(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Length of stay per visa class: records, stays, mean and longest stay, share still
     without a departure, and records departing before arriving."""
-    clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean
+    clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean_by_record
     stay = _stay()
     agg = clean.groupBy("i94visa").agg(
         _count("records"), F.count(stay).alias("stays"), F.avg(stay).alias("mean_stay"),
@@ -324,7 +314,7 @@ def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str, warehous
                                   accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile stay per visa class (Greenwald-Khanna
     sketches, rank error 1/accuracy), with the exact number of stays."""
-    clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean
+    clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean_by_record
     stays = clean.select("i94visa", _stay().alias("stay")).where(F.col("stay").isNotNull())
     q = F.percentile_approx("stay", [0.5, 0.9], accuracy)
     agg = stays.groupBy("i94visa").agg(_count("stays"), q.alias("_q"))
@@ -334,13 +324,11 @@ def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str, warehous
 
 def admission_number_reuse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Admission numbers found on two or more distinct records, with their first and last
-    arrival day and the number of ports. Every figure is a distinct count or an extreme,
-    which exact copies of a record cannot change, so the typed rows are used without the
-    cleaner's deduplication shuffle."""
-    typed = WarehouseBuild(spark, source_dir, warehouse_dir).nonempty_arrivals
+    arrival day and the number of ports."""
+    records = WarehouseBuild(spark, source_dir, warehouse_dir).clean_by_record
     day = epoch_days_to_date(F.col("arrdate"))
-    agg = (typed.where(F.col("admnum").isNotNull()).groupBy("admnum").agg(
-        F.countDistinct("cicid").alias("records"), F.min(day).alias("first_arrival"),
+    agg = (records.where(F.col("admnum").isNotNull()).groupBy("admnum").agg(
+        _count("records"), F.min(day).alias("first_arrival"),
         F.max(day).alias("last_arrival"), F.countDistinct("i94port").alias("ports")))
     return agg.where(F.col("records") >= 2)
 
@@ -382,7 +370,7 @@ def late_records_by_extract_month(spark: SparkSession, source_dir: str, warehous
                                   filing_grace_days: int = 30) -> DataFrame:
     """Per extract month: records, records arriving in an earlier month than their
     extract, filings more than ``filing_grace_days`` after arrival, unreadable filings."""
-    clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean
+    clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean_by_record
     arrived = epoch_days_to_date(F.col("arrdate"))
     filed = F.try_to_date(F.col("dtadfile"), "yyyyMMdd")
     late_arrival = (F.year(arrived) * 12 + F.month(arrived)) < (F.col("i94yr") * 12 + F.col("i94mon"))
@@ -436,6 +424,10 @@ def airports_by_country_and_type(spark: SparkSession, source_dir: str, warehouse
         F.count_if(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).alias("located"))
 
 
+#: Attributes of the demographics dimension that count people.
+PEOPLE = ("total_population", "male_population", "female_population", "foreign_born")
+
+
 # ---- generic slicing --------------------------------------------------------------------------
 
 
@@ -460,7 +452,8 @@ def slice_arrivals(build: WarehouseBuild, attributes: list[tuple[str, str]]) ->
         wanted = {attr: f"{fk}__{attr}" for f, attr in attributes if f == fk}
         dim = tables[table]
         if table in ("demographics",):
-            dim = dim.groupBy(key).agg(*[F.min(a).alias(a) for a in wanted])
+            # two states may share a code: their people add up, other attributes are the first one's
+            dim = dim.groupBy(key).agg(*[(F.sum(a) if a in PEOPLE else F.min_by(a, "state")).alias(a) for a in wanted])
         rows = build.surrogate(table).rows if table in ("visa", "status", "migrant") else None
         df = lookup_join(df, dim, [(fk, key)], wanted, rows=rows)
         names.extend(wanted.values())
@@ -484,7 +477,7 @@ def stay_length_by_port(spark: SparkSession, source_dir: str, warehouse_dir: str
     share of records still without a departure, with the port's label."""
     build = WarehouseBuild(spark, source_dir, warehouse_dir)
     stay = _stay()
-    agg = (build.clean.where(F.col("i94port").isNotNull())
+    agg = (build.clean_by_record.where(F.col("i94port").isNotNull())
                 .groupBy(F.col("i94port").alias("port_code")).agg(
                     _count("records"), F.count(stay).alias("stays"), F.avg(stay).alias("mean_stay"),
                     F.max(stay).alias("max_stay"), F.count_if(F.col("depdate").isNull()).alias("_open")))

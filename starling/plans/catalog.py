@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starling.operators.joins import broadcast_if_small, lookup_join
@@ -51,7 +53,7 @@ def decode_labels_df(build: WarehouseBuild) -> DataFrame:
     unlisted codes), visa class and residence country. Codes match exactly; every lookup
     is a size-checked broadcast of a small catalog slice."""
     cat, rows = build.catalog.df, build.catalog.rows
-    df = build.clean.select("cicid", "i94port", F.col("i94mode").cast("string").alias("_mode"),
+    df = build.clean_by_record.select("cicid", "i94port", F.col("i94mode").cast("string").alias("_mode"),
                             "i94addr", F.col("i94visa").cast("string").alias("_visa"), "i94res")
     df = lookup_join(df, labels_of(cat, "i94prtl"), [("i94port", "code")], {"label": "port_name"}, rows=rows)
     df = lookup_join(df, labels_of(cat, "i94model"), [("_mode", "code")], {"label": "mode_name"}, rows=rows)
@@ -74,23 +76,17 @@ def unlisted_codes_report_df(build: WarehouseBuild) -> DataFrame:
     Arrival codes are aggregated first (map-side combine), so only one row per distinct
     code meets the small catalog slice in an anti join."""
     cat, rows = build.catalog.df, build.catalog.rows
-    numeric_codes = build.countries.select(F.col("country_code").cast("string").alias("code"))
-    checks = [
-        ("port", F.col("i94port"), labels_of(cat, "i94prtl").select("code")),
-        ("state", F.col("i94addr"), labels_of(cat, "i94addrl").select("code")),
-        ("residence", F.col("i94res").cast("string"), numeric_codes),
-        ("citizenship", F.col("i94cit").cast("string"), numeric_codes),
-    ]
-    frames = []
-    for kind, code, listed in checks:
-        used = (build.clean.select(code.alias("code")).where(F.col("code").isNotNull())
-                     .groupBy("code").agg(F.count(F.lit(1)).alias("records")))
-        missing = used.join(broadcast_if_small(listed.distinct(), rows), "code", "left_anti")
-        frames.append(missing.select(F.lit(kind).alias("code_kind"), "code", "records"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    ports, states = labels_of(cat, "i94prtl").select("code"), labels_of(cat, "i94addrl").select("code")
+    countries = build.countries.select(F.col("country_code").cast("string").alias("code"))
+    kinds = {"port": ("i94port", ports), "state": ("i94addr", states), "residence": ("i94res", countries),
+             "citizenship": ("i94cit", countries)}
+    codes = F.array(*[F.struct(F.lit(kind).alias("code_kind"), F.col(column).cast("string").alias("code"))
+                      for kind, (column, _) in kinds.items()])
+    used = (build.clean_by_record.select(F.inline(codes)).where(F.col("code").isNotNull())
+                 .groupBy("code_kind", "code").agg(F.count(F.lit(1)).alias("records")))
+    listed = reduce(DataFrame.unionByName, [known.select(F.lit(kind).alias("code_kind"), "code")
+                                            for kind, (_, known) in kinds.items()]).distinct()
+    return used.join(broadcast_if_small(listed, 2 * rows), ["code_kind", "code"], "left_anti")
 
 
 def unlisted_codes_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@
 them. Its plan, in Spark terms:
 
 * ``clean_arrivals`` — conform + whole-row ``distinct`` (the one big shuffle);
-* surrogate-key members — one partial aggregation over the natural-key columns of
-  the typed, non-empty arrival rows (no full deduplication is needed for member sets),
-  checkpointed; visa, status and migrant members are numbered from that small table,
-  the three numbering jobs running concurrently;
+* surrogate-key members — visa, status and migrant members each come from a partial
+  aggregation over their own two or three columns of the typed, non-empty arrival rows
+  (no full deduplication is needed for member sets), the three jobs running concurrently;
 * fact — broadcast hash joins of cleaned arrivals to the three numbered dimensions,
   each broadcast only after its exact row count is checked;
 * date members — ``explode`` of arrival and departure days with partial aggregation.
@@ -22,19 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starling.functions.dates import calendar_parts, epoch_days_to_date
 from starling.operators.clean import all_missing
 from starling.operators.joins import lookup_join
-from starling.operators.keys import Sized, dense_ids, materialize
+from starling.operators.keys import Sized, dense_ids
 from starling.plans.cleaning import (
     clean_airports_df, clean_arrivals_df, clean_demographics_df, clean_temperature_df,
 )
-from starling.schemas import CLEAN_ARRIVAL_COLUMNS, SURROGATE_DIMENSIONS
+from starling.schemas import CLEAN_ARRIVAL_COLUMNS, SURROGATE_DIMENSIONS, WAREHOUSE_TABLES
 from starling.sources.conform import conform_arrivals_df
 from starling.session import run_concurrently
 from starling.sources.labels import VISA_CLASSES, country_lookup_df, parse_label_lines
 from starling.sources.sinks import read_parquet
 from starling.sources.tables import read_source
 
-#: Natural-key columns of arrivals that the surrogate-key dimensions are built from.
-NATURAL_KEY_COLUMNS = [a for _, pairs in SURROGATE_DIMENSIONS.values() for a, _ in pairs]
+#: Extract year and month, the partition columns of the stored fact.
+MONTH_COLUMNS = ["i94yr", "i94mon"]
 
 FACT_COLUMNS = [
     ("cicid", "cicid"), ("arrdate", "date_id_arrdate"), ("depdate", "date_id_depdate"),
@@ -122,17 +121,20 @@ def arrival_days(arrivals: DataFrame) -> DataFrame:
     return arrivals.select(F.explode(F.array("arrdate", "depdate")).alias("date_id"))
 
 
-def fact_from_clean(clean: DataFrame, dims: dict[str, Sized], null_safe: bool = True) -> DataFrame:
+def fact_from_clean(clean: DataFrame, dims: dict[str, Sized], null_safe: bool = True,
+                    with_month: bool = False) -> DataFrame:
     """Arrivals fact: surrogate ids from the visa, status and migrant dimensions (NULL
     matching NULL unless ``null_safe`` is false, which drops rows with a NULL natural
-    key), natural keys renamed."""
+    key), natural keys renamed. ``with_month`` adds the extract year and month, by which
+    the stored fact is partitioned."""
     df = clean
     for name in ("visa", "status", "migrant"):
         id_col, pairs = SURROGATE_DIMENSIONS[name]
         dim = dims[name]
         df = lookup_join(df, dim.df, pairs, [id_col], how="inner", null_safe=null_safe,
                          rows=dim.rows)
-    return df.select(*[F.col(src).alias(dst) for src, dst in FACT_COLUMNS])
+    return df.select(*[F.col(src).alias(dst) for src, dst in FACT_COLUMNS],
+                     *(MONTH_COLUMNS if with_month else []))
 
 
 def fact_without_ids(clean: DataFrame) -> DataFrame:
@@ -142,6 +144,12 @@ def fact_without_ids(clean: DataFrame) -> DataFrame:
                           if src not in ("visa_id", "status_flag_id", "migrant_id")])
 
 
+def read_warehouse_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stored warehouse table ``name`` with its declared columns (the fact's partition
+    columns are left out)."""
+    return read_parquet(spark, folder, name).select(*WAREHOUSE_TABLES[name][0].names)
+
+
 # ---- one run -------------------------------------------------------------------------
 
 
@@ -166,7 +174,7 @@ class WarehouseBuild:
         """Warehouse table ``name`` as stored, or None without a warehouse folder."""
         if self.warehouse_dir is None:
             return None
-        return read_parquet(self.spark, self.warehouse_dir, name)
+        return read_warehouse_table(self.spark, self.warehouse_dir, name)
 
     # sources
     @cached_property
@@ -208,19 +216,13 @@ class WarehouseBuild:
         return clean_airports_df(self.raw("airports"))
 
     # dimensions
-    @cached_property
-    def key_members(self) -> Sized:
-        """Distinct natural-key combinations of cleaned arrivals, one small table for
-        all three surrogate-key dimensions."""
-        return materialize(self.nonempty_arrivals.select(*NATURAL_KEY_COLUMNS).distinct())
-
     def surrogate(self, name: str) -> Sized:
         """Dimension ``name`` (visa, status or migrant), numbered once per run (or read
         from the stored warehouse, counted from Parquet metadata)."""
         if name not in self._numbered:
             stored = self.stored(name)
             self._numbered[name] = (Sized(stored, stored.count()) if stored is not None
-                                    else surrogate_dimension(self.key_members.df, name))
+                                    else surrogate_dimension(self.nonempty_arrivals, name))
         return self._numbered[name]
 
     @cached_property
@@ -229,13 +231,12 @@ class WarehouseBuild:
 
     @property
     def _surrogates(self) -> dict[str, Sized]:
-        """All three surrogate-key dimensions; missing ones are numbered concurrently
-        (after their shared member table exists)."""
+        """All three surrogate-key dimensions; missing ones are numbered concurrently, each
+        from its own two or three columns."""
         missing = [n for n in SURROGATE_DIMENSIONS if n not in self._numbered]
         if missing and self.warehouse_dir is None:
-            members = self.key_members.df
             self._numbered.update(run_concurrently(
-                {n: (lambda n=n: surrogate_dimension(members, n)) for n in missing}))
+                {n: (lambda n=n: surrogate_dimension(self.nonempty_arrivals, n)) for n in missing}))
         return {n: self.surrogate(n) for n in SURROGATE_DIMENSIONS}
 
     @property
@@ -276,6 +277,11 @@ class WarehouseBuild:
         stored = self.stored("fact_immigration")
         return stored if stored is not None else fact_from_clean(self.clean, self._surrogates)
 
+    @cached_property
+    def fact_with_month(self) -> DataFrame:
+        """The fact with the extract year and month, as it is stored."""
+        return fact_from_clean(self.clean, self._surrogates, with_month=True)
+
     @cached_property
     def fact_strict(self) -> DataFrame:
         return fact_from_clean(self.clean, self._surrogates, null_safe=False)

@@ -79,30 +79,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for ``mapInPandas`` tasks): zip it
-    once per SparkContext into the checkpoint folder and add it with ``addPyFile``, the
-    same way a cluster job ships its code."""
-    import pathlib
-    import zipfile
-
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    package = pathlib.Path(__file__).resolve().parent
-    folder = pathlib.Path(tempfile.mkdtemp(prefix="starling-pkg-"))
-    archive = folder / "starling.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for path in package.rglob("*.py"):
-            zf.write(path, path.relative_to(package.parent).as_posix())
-    sc.addPyFile(str(archive))
-    _SHIPPED.add(key)
-
-
 def run_concurrently(tasks: dict, max_workers: int | None = None) -> dict:
     """Run independent Spark actions from driver threads so that small jobs (numbering
     several dimensions, writing several tables) share the executors instead of queueing

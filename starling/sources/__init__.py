@@ -8,11 +8,10 @@ from starling.sources.labels import (
 )
 from starling.sources.sinks import write_parquet, read_parquet, write_csv, read_csv
 from starling.sources.csv import read_delimited
-from starling.sources.sas import read_sas_files, scan_sas_files
 
 __all__ = [
     "read_source", "source_path", "conform_schema", "conform_arrivals_df",
     "read_arrival_sample_df", "read_text_extract", "parse_label_lines", "read_label_files",
     "country_lookup_df", "VISA_CLASSES", "write_parquet", "read_parquet", "write_csv", "read_csv",
-    "read_delimited", "read_sas_files", "scan_sas_files",
+    "read_delimited",
 ]

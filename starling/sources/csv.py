@@ -17,11 +17,13 @@ from starling.sources.conform import conform_schema
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", tokens=NULL_TOKENS,
-                   keep_tokens_in=(), declared: StructType | None = None) -> DataFrame:
+                   keep_tokens_in=(), declared: StructType | None = None,
+                   multi_line: bool = False) -> DataFrame:
     """Read delimited text with a header. ``keep_tokens_in`` lists columns whose token-like
-    text stays as it is; ``declared`` optionally converts to typed columns by name."""
+    text stays as it is; ``declared`` optionally converts to typed columns by name. ``multi_line`` allows line breaks
+    within quoted fields; a file is then read by one task."""
     raw = (spark.read.option("header", "true").option("sep", sep).option("quote", '"')
-           .option("escape", '"').option("multiLine", "true").option("inferSchema", "false")
+           .option("escape", '"').option("multiLine", multi_line).option("inferSchema", "false")
            .csv(path))
     names = ["Unnamed: 0" if (i == 0 and c.startswith("_c0")) else c for i, c in enumerate(raw.columns)]
     raw = raw.toDF(*names)

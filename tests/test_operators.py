@@ -1,4 +1,3 @@
-import contextlib
 
 import pytest
 
@@ -98,57 +97,3 @@ def test_foreign_key_report_counts_matches_orphans_and_nulls(spark):
     port = rows["iata_code_i94port"]
     assert (port["matched"], port["orphans"], port["nulls"]) == (1, 1, 1)
     assert all(r["matched"] + r["orphans"] + r["nulls"] == 3 for r in rows.values())
-
-
-@contextlib.contextmanager
-def constraint_propagation_off(spark):
-    key = "spark.sql.constraintPropagation.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def test_fingerprint_needs_constraint_propagation_off(spark):
-    from starling.operators import distinct_rows
-
-    df = spark.createDataFrame([(1,)], "a int")
-    with pytest.raises(ValueError):
-        distinct_rows(df, "fingerprint")
-    assert distinct_rows(df, "auto").count() == 1
-
-
-def test_fingerprint_distinct_equals_plain_distinct(spark):
-    from starling.operators import distinct_rows
-
-    hot = [(1, "x", 0.5)] * 50
-    rows = hot + [(i, None, None) for i in range(20)] * 2 + [(None, None, None)] * 3 + \
-        [(7, "a", float("nan")), (7, "a", float("nan")), (8, "b", -0.0), (8, "b", 0.0), (9, "c", 1.0)]
-    df = spark.createDataFrame(rows, "a int, b string, c double").repartition(5)
-    plain = sorted(map(repr, df.distinct().collect()))
-    with constraint_propagation_off(spark):
-        fingerprinted = sorted(map(repr, distinct_rows(df, "fingerprint").collect()))
-    assert fingerprinted == plain and len(plain) == 25
-
-
-def test_fingerprint_cleaning_matches_plain_cleaning(spark, sf001):
-    from starling.plans.cleaning import clean_arrivals_df
-    from starling.sources.conform import conform_arrivals_df
-
-    conformed = conform_arrivals_df(spark.read.parquet(f"{sf001}/arrivals.parquet"))
-    plain = sorted(map(repr, clean_arrivals_df(conformed, dedupe="shuffle").collect()))
-    with constraint_propagation_off(spark):
-        fingerprinted = sorted(map(repr, clean_arrivals_df(conformed, dedupe="fingerprint").collect()))
-    assert fingerprinted == plain
-
-
-def test_cleaning_report_is_the_same_with_fingerprints(spark, odd):
-    from starling.operators.clean import clean_report
-
-    raw = spark.read.parquet(f"{odd}/arrivals.parquet")
-    plain = clean_report(raw, "arrivals", dedupe="shuffle").first()
-    with constraint_propagation_off(spark):
-        fingerprinted = clean_report(raw, "arrivals", dedupe="fingerprint").first()
-    assert plain == fingerprinted

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.text import title_case
 from starling.plans.model import WarehouseBuild
-from starling.plans.warehouse import MONTHLY_FACT, extract_month, load_month
+from starling.plans.warehouse import extract_month, load_month
 from starling.sources.sinks import table_path
 from tests.rows import raw_arrivals
 
@@ -38,7 +38,7 @@ def test_month_filters_reach_the_scan_and_partitions(spark, tmp_path):
     wh = str(tmp_path / "wh")
     load_month(spark, src, wh, 2016, 1)
     load_month(spark, src, wh, 2016, 2)
-    fact = spark.read.parquet(table_path(wh, MONTHLY_FACT)).where(F.col("i94mon") == 2)
+    fact = spark.read.parquet(table_path(wh, "fact_immigration")).where(F.col("i94mon") == 2)
     plan = _plan(fact)
     assert "PartitionFilters" in plan and "i94mon" in plan[plan.index("PartitionFilters"):]
     assert [r["cicid"] for r in fact.collect()] == [2]

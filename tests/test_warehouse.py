@@ -4,15 +4,15 @@ from starling.plans.cleaning import (
     clean_airports_df, clean_arrivals_df, clean_demographics_df, clean_temperature_df,
 )
 from starling.plans.model import (
-    WarehouseBuild, airport_dimension, country_temperature_dimension, fact_from_clean,
-    state_demographics, state_demographics_city_once, surrogate_dimension,
+    MONTH_COLUMNS, WarehouseBuild, airport_dimension, country_temperature_dimension, fact_from_clean,
+    read_warehouse_table, state_demographics, state_demographics_city_once, surrogate_dimension,
 )
 from starling.plans.warehouse import (
     WAREHOUSE_ORDER, build_warehouse, export_warehouse_csv, load_month, read_monthly_fact,
 )
 from starling.schemas import WAREHOUSE_TABLES
 from starling.sources.conform import conform_arrivals_df
-from starling.sources.sinks import read_parquet
+from starling.sources.sinks import read_parquet, write_parquet
 from starling.sources.text_extract import read_arrival_sample_df
 from tests.rows import raw_arrivals
 
@@ -112,14 +112,14 @@ def test_text_extract_reads_tokens_and_drops_index(spark, sf001):
 def test_build_twice_gives_same_tables_and_reads_back_equal(spark, sf0001, tmp_path):
     out = str(tmp_path / "wh")
     first = {r["table_name"]: r["row_count"] for r in build_warehouse(spark, sf0001, out).collect()}
-    tables1 = {n: sorted(map(tuple, read_parquet(spark, out, n).collect()), key=str) for n in WAREHOUSE_ORDER}
+    tables1 = {n: sorted(map(tuple, read_warehouse_table(spark, out, n).collect()), key=str) for n in WAREHOUSE_ORDER}
     second = {r["table_name"]: r["row_count"] for r in build_warehouse(spark, sf0001, out).collect()}
-    tables2 = {n: sorted(map(tuple, read_parquet(spark, out, n).collect()), key=str) for n in WAREHOUSE_ORDER}
+    tables2 = {n: sorted(map(tuple, read_warehouse_table(spark, out, n).collect()), key=str) for n in WAREHOUSE_ORDER}
     assert first == second and tables1 == tables2
     built = WarehouseBuild(spark, sf0001).tables()
     for name in WAREHOUSE_ORDER:
         assert sorted(map(tuple, built[name].collect()), key=str) == tables1[name]
-        assert read_parquet(spark, out, name).schema.simpleString() == WAREHOUSE_TABLES[name][0].simpleString()
+        assert read_warehouse_table(spark, out, name).schema.simpleString() == WAREHOUSE_TABLES[name][0].simpleString()
 
 
 def test_csv_export_reads_back_equal(spark, sf0001, tmp_path):
@@ -128,7 +128,7 @@ def test_csv_export_reads_back_equal(spark, sf0001, tmp_path):
     counts = {r["table_name"]: r["row_count"] for r in export_warehouse_csv(spark, sf0001, out, warehouse_dir=wh).collect()}
     from starling.sources.sinks import read_csv
     for name in WAREHOUSE_ORDER:
-        stored = read_parquet(spark, wh, name)
+        stored = read_warehouse_table(spark, wh, name)
         back = read_csv(spark, out, name, WAREHOUSE_TABLES[name][0])
         assert counts[name] == stored.count()
         assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, stored.collect()), key=str)
@@ -154,6 +154,33 @@ def test_monthly_loads_keep_ids_and_reload_changes_nothing(spark, tmp_path):
     assert read_parquet(spark, wh, "migrant").count() == 3
 
 
+def test_a_monthly_load_extends_a_built_warehouse(spark, tmp_path):
+    wh = str(tmp_path / "wh")
+    stages = {"built": [{"cicid": 1.0, "i94mon": 1.0, "arrdate": 20454.0}, {"cicid": 2.0, "i94mon": 2.0}],
+              "grown": [{"cicid": 2.0, "i94mon": 2.0}, {"cicid": 3.0, "i94mon": 3.0, "arrdate": 20600.0, "gender": "X"}]}
+    for name, rows in stages.items():
+        raw_arrivals(spark, rows).write.parquet(str(tmp_path / name / "arrivals.parquet"))
+    build = WarehouseBuild(spark, str(tmp_path / "built"))
+    write_parquet(build.fact_with_month, wh, "fact_immigration", partition_by=MONTH_COLUMNS)
+    for name in ("visa", "status", "migrant", "date"):
+        write_parquet(getattr(build, name), wh, name)
+    migrants = {tuple(r) for r in read_parquet(spark, wh, "migrant").collect()}
+
+    load_month(spark, str(tmp_path / "grown"), wh, 2016, 3)
+    fact = {r["cicid"]: r for r in read_warehouse_table(spark, wh, "fact_immigration").collect()}
+    assert set(fact) == {1, 2, 3}
+    assert 20600 in {r["date_id"] for r in read_parquet(spark, wh, "date").collect()}
+    assert migrants < {tuple(r) for r in read_parquet(spark, wh, "migrant").collect()}
+
+    load_month(spark, str(tmp_path / "grown"), wh, 2016, 1)  # the month has become empty
+    assert {r["cicid"] for r in read_monthly_fact(spark, wh).collect()} == {2, 3}
+
+
+def test_a_first_load_of_an_empty_month_gives_an_empty_fact(spark, tmp_path):
+    raw_arrivals(spark, [{"cicid": 1.0, "i94mon": 1.0}]).write.parquet(str(tmp_path / "src/arrivals.parquet"))
+    assert load_month(spark, str(tmp_path / "src"), str(tmp_path / "wh"), 2016, 5).count() == 0
+
+
 def test_quality_gate_raises_on_a_broken_key(spark):
     from starling.plans.quality import primary_keys
 
