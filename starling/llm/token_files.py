@@ -5,10 +5,10 @@ shard, and the ids themselves. Rows ascend by document id within and across file
 dictionary encoded, positions delta encoded; small row groups and pages with indexes let a
 reader fetch single documents, or only the lengths, without reading the rest.
 
-A text is cut at single spaces before the tokenizer sees it. The byte-level split pattern
-always starts a new piece at a space that a visible character follows, so encoding the
-distinct chunks once and concatenating their ids equals encoding the whole text. Texts
-with longer runs of white space are encoded whole.
+A text is cut at single spaces and line breaks before the tokenizer sees it. The byte-level
+split pattern always starts a new piece there if visible characters stand on both sides, so
+encoding each distinct word once and putting its ids in place equals encoding the whole
+text. Texts with longer runs of white space, or with other white space, are encoded whole.
 
 NULL and empty texts hold the end id alone. Rows with equal ids are kept, next to each
 other. A NULL id sorts first.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +32,7 @@ from starling.session import scratch_folder
 #: Parquet layout: bytes of a row group and of a page, rows of a page at most; version 2
 #: pages allow delta encoding, which columns without a dictionary then use.
 LAYOUT = {
-    "compression": "zstd",
+    "compression": "snappy",
     "parquet.block.size": 32 << 20,
     "parquet.page.size": 256 << 10,
     "parquet.page.row.count.limit": 1000,
@@ -41,79 +42,111 @@ LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
 }
 
-#: Distinct chunks whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct words whose ids a worker remembers before it starts afresh.
+REMEMBERED = 500_000
+#: Marks that often follow a word.
+MARKS = ".,;:!?%$#*&|)\""
 
 
-class ChunkEncoder:
-    """Encodes texts with a tokenizer, remembering the ids of chunks it has seen."""
+class WordEncoder:
+    """Encodes texts with a tokenizer, remembering the ids of words it has seen.
+
+    A word is remembered with what stands before it: nothing for a space, else a line break.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._code = {"": 0}
-        self._own_piece = np.zeros(1, bool)
-        self._lengths = np.zeros(1, np.int64)
+        self._break = self._encode("\n").tolist()
+        self._model, self._marks = self._tokenizer.model, {"": []}
+        # the model has a printable letter for each byte: the byte's own, or the next one free
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self._letters = dict(zip((x for x in range(256) if x not in printable), map(chr, range(256, 512)), strict=False))
+        # code 0 is for words that hold or lack something, so that their text is encoded whole
+        self._code: dict[str, int] = {}
+        self._starts = self._lengths = self._uses = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.int32)
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lengths, ids = [], []
-        for at in range(0, len(texts), 10_000):
-            found = [x.ids for x in self._tokenizer.encode_batch_fast(
-                texts[at:at + 10_000], add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids += [np.array(x, np.int32) for x in found]
-        return (np.concatenate(lengths or [np.zeros(0, np.int64)]),
-                np.concatenate(ids or [np.zeros(0, np.int32)]))
-
-    def _codes(self, chunks: list[str]) -> np.ndarray:
+    def _forget(self) -> None:
+        """Keep only words met repeatedly, half of the number allowed at most."""
+        often = np.flatnonzero(self._uses > 1)[:REMEMBERED // 2]
+        place = np.zeros(len(self._uses), np.int64)
+        place[often] = np.arange(1, len(often) + 1)
+        self._code = {word: int(place[code]) for word, code in self._code.items() if place[code]}
+        self._ids, offsets = gather_lists(often, self._starts, self._lengths, self._ids)
+        self._starts, self._lengths = np.append(0, offsets[:-1]), np.append(0, np.diff(offsets))
+        self._uses = np.zeros(len(self._starts), np.int64)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _word(self, word: str) -> list[int]:
+        """Ids of a word with what stands before it; none if it has to be seen in its text."""
+        text = word.removeprefix("\n")
+        before, space = (self._break, "") if len(text) < len(word) else ([], " ")
+        stem = text.rstrip(MARKS)
+        if stem.isalpha():  # letters are one piece, and marks after them another
+            marks = text[len(stem):]
+            if marks not in self._marks:
+                self._marks[marks] = self._encode(marks).tolist()
+            piece = (space and self._letters[32]) + stem
+            if not stem.isascii():
+                piece = (space + stem).encode().decode("latin-1").translate(self._letters)
+            return [*before, *(token.id for token in self._model.tokenize(piece)), *self._marks[marks]]
+        return [*before, *self._encode(space + text).tolist()] if text.split() == [text] else []
+
+    def _codes(self, words: list[str]) -> np.ndarray:
         if len(self._code) > REMEMBERED:
             self._forget()
-        new = [x for x in chunks if x not in self._code]
-        if new:
-            first = len(self._code)
-            self._code.update(zip(new, range(first, first + len(new)), strict=True))
-            lengths, ids = self._encode([f" {x}" for x in new])
-            self._lengths = np.concatenate([self._lengths, lengths])
-            self._ids = np.concatenate([self._ids, ids])
-            self._own_piece = np.concatenate(
-                [self._own_piece, np.array([not x[0].isspace() for x in new])])
-        return np.fromiter(map(self._code.__getitem__, chunks), np.int64, len(chunks))
+        new = [x for x in words if x not in self._code]
+        ids = [self._word(word) for word in new]
+        known = len(self._starts)
+        for word, found in zip(new, ids, strict=True):
+            self._code[word] = known if found else 0
+            known += bool(found)
+        sizes = np.array([len(x) for x in ids if x], np.int64)
+        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)
+        self._lengths, self._uses = np.append(self._lengths, sizes), np.append(self._uses, 0 * sizes)
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), np.int32))
+        codes = np.fromiter(map(self._code.__getitem__, words), np.int64, len(words))
+        self._uses[codes] += 1
+        self._uses[0] = 0
+        return codes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts``, one after another, and the number of ids of each."""
         texts = pc.fill_null(texts, "")
-        split = pc.split_pattern(texts, " ")
+        # a line break before the text spares its first word a case of its own
+        split = pc.split_pattern(pc.replace_substring(pc.binary_join_element_wise("", texts, "\n"), "\n", " \n"), " ")
         edges = split.offsets.to_numpy().astype(np.int64)
-        chunks = split.values.slice(edges[0], edges[-1] - edges[0]).dictionary_encode()
+        words = split.values.slice(edges[0], edges[-1] - edges[0]).dictionary_encode()
         edges = edges - edges[0]
         first = edges[:-1]
-        code = self._codes(chunks.dictionary.to_pylist())[chunks.indices.to_numpy()]
+        code = self._codes(words.dictionary.to_pylist())[words.indices.to_numpy()]
 
-        joined = ~self._own_piece[code]  # white space follows the space before this chunk
-        joined[first] = False
-        whole = np.logical_or.reduceat(joined, first)
+        odd = code == 0
+        odd[first] = False  # what stands before the line break
+        whole = np.logical_or.reduceat(odd, first)
         code[np.repeat(whole, np.diff(edges))] = 0
-        heads = pc.if_else(pa.array(whole), texts, pc.list_element(split, 0)).to_pylist()
-        head_lengths, head_ids = self._encode(heads)
-        code[first] = len(self._lengths) + np.arange(len(texts))
-
-        lengths = np.concatenate([self._lengths, head_lengths])
-        ids, offsets = gather_lists(code, np.cumsum(lengths) - lengths, lengths,
-                                    np.concatenate([self._ids, head_ids]))
-        return ids, np.diff(offsets[edges])
+        starts, lengths, ids = self._starts, self._lengths, [self._ids]
+        for row in np.flatnonzero(whole).tolist():
+            ids.append(np.append(self._break, self._encode(texts[row].as_py())).astype(np.int32))
+            code[first[row]] = len(starts)
+            starts = np.append(starts, sum(map(len, ids[:-1])))
+            lengths = np.append(lengths, len(ids[-1]))
+        found, offsets = gather_lists(code, starts, lengths, np.concatenate(ids))
+        ends = offsets[edges]
+        return np.delete(found, ends[:-1]), np.diff(ends) - 1
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text of ``docs`` and write the token files to the new folder ``path``."""
     spark = docs.sparkSession
-    tokenizer = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    # a worker keeps the value between its tasks, and with it the encoder that the first one adds
+    shared = spark.sparkContext.broadcast({"tokenizer": Path(tokenizer_path).read_text("utf-8")})
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     schema = T.StructType([
         rows.schema["doc_id"], T.StructField("shard", T.IntegerType()),
@@ -121,7 +154,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = ChunkEncoder(tokenizer.value), 0
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordEncoder(shared.value["tokenizer"])
+        encoder, before = shared.value["encoder"], 0
         for batch in batches:
             for start, length in text_slices(batch["text"]):
                 part = batch.slice(start, length)
