@@ -22,7 +22,7 @@ from starling.llm.vector_blocks import Search, finite_vectors, search_blocks
 
 #: Candidates of one table of pivots, and pivots in it.
 BLOCK_ROWS, PIVOTS = 20_000, 16
-#: Candidates evaluated first; each further round takes twice as many.
+#: Candidates evaluated first; each further round takes four times as many.
 FIRST = 256
 
 
@@ -49,6 +49,7 @@ def pivot_search(k: int, ids: np.ndarray, vectors: np.ndarray) -> Search:
             apart = np.abs(table - own[place][:, None]).max(axis=0)
             most = (lengths[place] + longest - apart**2) / 2 + 1e-6 * (1 + longest)
             left, rows, scores, step, least = np.arange(len(ids)), [], np.zeros(0), FIRST, -np.inf
+            products = None
             while len(left):
                 if len(left) > step:
                     order = np.argpartition(-most[left], step)
@@ -56,10 +57,12 @@ def pivot_search(k: int, ids: np.ndarray, vectors: np.ndarray) -> Search:
                 else:
                     now, left = left, left[:0]
                 rows.append(now)
-                scores = np.concatenate([scores, vectors[now] @ query])
+                if products is None and 16 * len(now) > len(ids):
+                    products = vectors @ query  # costs less than picking many rows
+                scores = np.concatenate([scores, vectors[now] @ query if products is None else products[now]])
                 if len(scores) > k:
                     least = np.partition(scores, -k - 1)[-k - 1]
-                left, step = left[most[left] >= least], 2 * step
+                left, step = left[most[left] >= least], 4 * step
             good = scores >= least
             row = np.concatenate(rows)[good]
             found.append((np.full(len(row), place), ids[row], scores[good].astype(np.int64)))
