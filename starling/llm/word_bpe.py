@@ -5,8 +5,8 @@ distinct piece. A task meets the same pieces again and again, so it lists each o
 a row ahead of the documents that use it; documents carry positions in that list. The rows
 stay in their partition and order throughout, so nothing is shuffled.
 
-Bytes are held as strings of ISO-8859-1 characters, which Spark's array functions handle
-well. A merge step joins all places of the lowest-ranked pair at once, left to right, so a
+Decoded bytes are held as strings of ISO-8859-1 characters until they are joined. A merge
+step joins all places of the lowest-ranked pair at once, left to right, so a
 long run of one character takes few steps.
 
 NULL texts count as empty and have no ids. Rows are never merged or dropped, so repeated ids
@@ -16,9 +16,7 @@ stay repeated.
 from __future__ import annotations
 
 import base64
-import hashlib
 import json
-import zlib
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -35,14 +33,14 @@ SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+"
                  r"|[" + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
 
-#: Slots of the rank map; a lookup compares the few entries of one slot.
-SLOTS = 1 << 17
+#: Slots of the rank map, a prime; most are empty, so most pairs without a merge end there.
+SLOTS = 262_139
 #: Pieces in one row of the list of distinct pieces.
 LISTED = 4096
+#: Documents handled at once.
+PORTION = 1000
 #: Distinct pieces that a task remembers before it starts a new list.
 REMEMBERED = 1_000_000
-#: Stands on both sides of each part while pairs are merged; not an ISO-8859-1 character.
-MARK = "Ā"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,61 +54,90 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
+def merge_ranks(ranks: dict[bytes, int]) -> dict[tuple[int, int], int]:
+    """For each pair of tokens that merge, the token they make. A longer token is made of the
+    two parts that merges of lower rank leave of it."""
+    merges = {}
+    for token, rank in ranks.items():
+        parts = [token[at:at + 1] for at in range(len(token))]
+        while len(parts) > 2:
+            found = [ranks.get(a + b, rank) for a, b in zip(parts[:-1], parts[1:], strict=True)]
+            if (lowest := min(found)) >= rank:
+                break
+            at = found.index(lowest)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        if len(parts) == 2:
+            merges[ranks[parts[0]], ranks[parts[1]]] = rank
+    return merges
+
+
 class RankMap:
-    """A vocabulary of ranked byte strings as literals for Spark expressions."""
+    """A vocabulary of ranked byte strings as literals for Spark expressions. It ranks every
+    single byte."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
-        pieces = [""] * (max(ranks.values(), default=-1) + 1)
+        slots: list[dict[int, int] | None] = [None] * SLOTS
+        for (left, right), rank in merge_ranks(ranks).items():
+            key = (left << 32) + right
+            slots[key % SLOTS] = (slots[key % SLOTS] or {}) | {key: rank}
+        pieces = [""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            pieces[rank] = name = token.decode("latin-1")
-            slots[zlib.crc32(name.encode()) % SLOTS][name] = rank
-        self._slots = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+            pieces[rank] = token.decode("latin-1")
+        self._slots = F.from_json(F.lit(json.dumps(slots)), "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
         self._pieces = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
+        packed = [token.to_bytes(4, "little").decode("latin-1") for token in range(len(pieces))]
+        self._packed = F.from_json(F.lit(json.dumps(packed)), "array<string>")
+        self._bytes = F.from_json(F.lit(json.dumps([ranks[bytes([byte])] for byte in range(256)])), "array<bigint>")
 
-    def rank(self, part: Column) -> Column:
-        """Rank of a byte string, NULL if it has none."""
-        slot = F.get(self._slots, (F.crc32(part.cast("binary")) % SLOTS).cast("int"))
-        return F.element_at(slot, part)
+    def _merged(self, left: Column, right: Column) -> Column:
+        """Token that two neighbours make, NULL if none. It is also the rank of their merge."""
+        key = F.shiftleft(left, 32) + right
+        return F.get(self._slots, (key % SLOTS).cast("int"))[key]
 
     def encode(self, piece: Column) -> Column:
-        """Token ids of one piece: fold merges over its bytes until no pair has a rank."""
-        def fold(raw: Column) -> Column:
-            letters = F.split(raw, "")
-            start = F.struct(letters.alias("parts"), F.lit(False).alias("done"))
-            ids = F.aggregate(
-                letters, start,
-                lambda state, _: F.when(state["done"], state).otherwise(self._merge(state["parts"])),
-                lambda state: F.transform(state["parts"], self.rank))
-            return F.when(self.rank(raw).isNotNull(), F.array(self.rank(raw))).otherwise(ids)
-
-        return _let(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), fold)
-
-    def _merge(self, parts: Column) -> Column:
-        """Join the pair of neighbours with the lowest rank, wherever it occurs."""
-        def joined(at: Column) -> Column:
-            left, right = F.element_at(parts, at), F.element_at(parts, at + 1)
-            mark = F.lit(MARK)
-            marked = F.concat(mark, F.array_join(parts, MARK * 2), mark)
-            marked = F.replace(marked, F.concat(mark, left, F.lit(MARK * 2), right, mark),
-                               F.concat(mark, left, right, mark))
-            return F.split(F.btrim(F.replace(marked, F.lit(MARK * 2), mark), mark), MARK)
-
-        ranks = F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda a, b: self.rank(F.concat(a, b)))
-        lowest = _let(ranks, lambda r: F.array_position(r, F.array_min(r)).cast("int"))
-        return _let(lowest, lambda at: F.struct(
-            F.when(at.isNull(), parts).otherwise(joined(at)).alias("parts"), at.isNull().alias("done")))
+        """Token ids of one piece: fold merges over its bytes until no neighbours merge."""
+        letters = F.split(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), "")
+        single = F.transform(letters, lambda letter: F.get(self._bytes, F.ascii(letter)))
+        return F.aggregate(
+            letters, F.struct(single.alias("ids"), F.lit(False).alias("done")),
+            lambda state, _: F.when(state["done"], state).otherwise(self._merge(state["ids"])),
+            lambda state: state["ids"].cast("array<int>"))
+
+    def _merge(self, ids: Column) -> Column:
+        """Make the merge of lowest rank wherever its pair of neighbours occurs."""
+        def merge(made: Column, lowest: Column) -> Column:
+            # of a run of equal tokens every other pair merges, from the left
+            flags = F.array_join(F.transform(made, lambda x: F.when(x == lowest, "1").otherwise("0")), "")
+            every_other = F.transform(F.split(F.replace(flags, F.lit("11"), F.lit("10")), ""),
+                                      lambda flag: F.when(flag == "1", lowest))
+            at = F.array_position(made, lowest).cast("int")
+            equal = F.element_at(ids, at) == F.element_at(ids, at + 1)
+            merged = _let(F.when(equal, every_other).otherwise(made), lambda taken: F.filter(F.transform(
+                ids, lambda x, place: F.when(F.get(taken, place) == lowest, lowest)
+                .when(F.get(taken, place - 1) == lowest, None).otherwise(x)), F.isnotnull))
+            return F.struct(F.when(lowest.isNull(), ids).otherwise(merged).alias("ids"), lowest.isNull().alias("done"))
+
+        pairs = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), self._merged)
+        return _let(pairs, lambda made: _let(F.array_min(made), lambda lowest: merge(made, lowest)))
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes that ``token_ids`` stand for."""
-        pieces = F.transform(token_ids, lambda t: F.get(self._pieces, t))
-        return F.encode(F.array_join(pieces, ""), "ISO-8859-1")
+        return _join_bytes(token_ids, self._pieces)
+
+    def pack(self, token_ids: Column) -> Column:
+        """``token_ids`` as little-endian 32-bit integers."""
+        return _join_bytes(token_ids, self._packed)
+
+
+def _join_bytes(token_ids: Column, pieces: Column) -> Column:
+    """The binary pieces of ``token_ids``, one after another."""
+    return F.encode(F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), ""), "ISO-8859-1")
 
 
 def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows with new distinct pieces, then the documents with positions in their list."""
     code: dict[str, int] = {}
-    for batch in batches:
+    for batch in (batch.slice(at, PORTION) for batch in batches for at in range(0, len(batch), PORTION)):
         if len(code) > REMEMBERED:
             code = {}
         edges = batch["pieces"].offsets.to_numpy()
@@ -168,23 +195,12 @@ def encode_texts(docs: DataFrame, vocabulary: RankMap, id_col: str = "doc_id",
         key, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 
 
-def _ids_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 of each document's ids as little-endian 32-bit integers."""
-    for batch in batches:
-        edges = batch["token_ids"].offsets.to_numpy().astype(np.int64) * 4
-        raw = batch["token_ids"].values.to_numpy().astype("<u4", copy=False).view(np.uint8)
-        digests = [hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "n_tokens": np.diff(edges) // 4,
-            "ids_sha256": pa.array(digests, pa.string()), "decoded_sha256": batch["decoded_sha256"]})
-
-
 def digest_encoding(encoded: DataFrame, vocabulary: RankMap) -> DataFrame:
     """Per document the number of ids, a digest of them, and one of the text they decode to."""
-    decoded = encoded.withColumn("decoded_sha256", F.sha2(vocabulary.decode(F.col("token_ids")), 256))
-    return decoded.mapInArrow(_ids_digest, T.StructType([
-        encoded.schema["doc_id"], T.StructField("n_tokens", T.LongType()),
-        T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())]))
+    ids = F.col("token_ids")
+    return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                          F.sha2(vocabulary.pack(ids), 256).alias("ids_sha256"),
+                          F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"))
 
 
 def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
