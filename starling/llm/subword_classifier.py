@@ -30,7 +30,7 @@ BUCKETS = 1 << 16
 #: Labelled documents a model is fitted on at most: those with the smallest id hashes.
 TRAINING_ROWS = 5_000
 #: Distinct words whose features a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Stands for a word that repeats the one before it; no word holds white space.
 AGAIN = " again "
 
@@ -64,7 +64,7 @@ class DocumentFeatures:
 
     def _forget(self) -> None:
         self.code: dict[str, int] = {}
-        self.buckets, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.buckets, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all words of ``texts`` and, for each text, the offset of its first. White
@@ -78,7 +78,7 @@ class DocumentFeatures:
         new = [word for word in [AGAIN, *distinct] if word not in self.code]
         self.code.update(zip(new, range(len(self.code), len(self.code) + len(new)), strict=True))
         buckets, edges = subword_features(new)
-        self.buckets = np.concatenate([self.buckets, buckets])
+        self.buckets = np.append(self.buckets, buckets.astype(np.int32))
         self.lengths = np.concatenate([self.lengths, np.diff(edges)])
         codes = np.fromiter(map(self.code.__getitem__, distinct), np.int64, len(distinct))
         codes, offsets = codes[found.indices.to_numpy()], offsets - offsets[0]
@@ -163,7 +163,7 @@ def score_quality(docs: DataFrame, model: QualityModel, score_col: str = "score"
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, weights = DocumentFeatures(), shared.value
         for batch in batches:
-            for start, length in text_slices(batch.column(text_at)):
+            for start, length in text_slices(batch.column(text_at), limit=2 << 20):
                 part = batch.slice(start, length)
                 words, edges = features.words(part.column(text_at))
                 sums = np.concatenate([[0.0], np.cumsum(weights[features.buckets], dtype=np.float64)])

@@ -38,9 +38,9 @@ SLOTS = 262_139
 #: Pieces in one row of the list of distinct pieces.
 LISTED = 4096
 #: Documents handled at once.
-PORTION = 1000
+PORTION = 500
 #: Distinct pieces that a task remembers before it starts a new list.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
