@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -44,8 +43,8 @@ LAYOUT = {
 
 #: Distinct words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 500_000
-#: Marks that often follow a word.
-MARKS = ".,;:!?%$#*&|)\""
+#: New words that the tokenizer gets at once, as one text.
+JOINED_WORDS = 10_000
 
 
 class WordEncoder:
@@ -59,11 +58,11 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._break = self._encode("\n").tolist()
-        self._model, self._marks = self._tokenizer.model, {"": []}
-        # the model has a printable letter for each byte: the byte's own, or the next one free
-        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        self._letters = dict(zip((x for x in range(256) if x not in printable), map(chr, range(256, 512)), strict=False))
+        self._break = self._encode("\n")
+        # the ids of tokens that begin with a space or line break, which the vocabulary writes as letters
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[at for token, at in vocabulary.items() if token[:1] in (chr(256 + 32), chr(256 + 10))]] = True
         # code 0 is for words that hold or lack something, so that their text is encoded whole
         self._code: dict[str, int] = {}
         self._starts = self._lengths = self._uses = np.zeros(1, np.int64)
@@ -82,34 +81,21 @@ class WordEncoder:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
-    def _word(self, word: str) -> list[int]:
-        """Ids of a word with what stands before it; none if it has to be seen in its text."""
-        text = word.removeprefix("\n")
-        before, space = (self._break, "") if len(text) < len(word) else ([], " ")
-        stem = text.rstrip(MARKS)
-        if stem.isalpha():  # letters are one piece, and marks after them another
-            marks = text[len(stem):]
-            if marks not in self._marks:
-                self._marks[marks] = self._encode(marks).tolist()
-            piece = (space and self._letters[32]) + stem
-            if not stem.isascii():
-                piece = (space + stem).encode().decode("latin-1").translate(self._letters)
-            return [*before, *(token.id for token in self._model.tokenize(piece)), *self._marks[marks]]
-        return [*before, *self._encode(space + text).tolist()] if text.split() == [text] else []
-
     def _codes(self, words: list[str]) -> np.ndarray:
         if len(self._code) > REMEMBERED:
             self._forget()
         new = [x for x in words if x not in self._code]
-        ids = [self._word(word) for word in new]
-        known = len(self._starts)
-        for word, found in zip(new, ids, strict=True):
-            self._code[word] = known if found else 0
-            known += bool(found)
-        sizes = np.array([len(x) for x in ids if x], np.int64)
-        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)
-        self._lengths, self._uses = np.append(self._lengths, sizes), np.append(self._uses, 0 * sizes)
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), np.int32))
+        # any other word has to be seen in its text
+        plain = [word for word in new if word.split() == [word.removeprefix("\n")]]
+        self._code.update(dict.fromkeys(new, 0))
+        self._code.update(zip(plain, range(len(self._starts), len(self._starts) + len(plain)), strict=True))
+        ids = np.concatenate([self._ids[:0], *(
+            self._encode("".join(word if word[0] == "\n" else " " + word for word in plain[at:at + JOINED_WORDS]))
+            for at in range(0, len(plain), JOINED_WORDS))])
+        starts = np.flatnonzero(self._opens[ids])
+        self._starts = np.append(self._starts, len(self._ids) + starts)
+        self._lengths = np.append(self._lengths, np.diff(starts, append=len(ids)))
+        self._uses, self._ids = np.append(self._uses, 0 * starts), np.append(self._ids, ids)
         codes = np.fromiter(map(self._code.__getitem__, words), np.int64, len(words))
         self._uses[codes] += 1
         self._uses[0] = 0
