@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from starling.llm.components import connected_components, link_nodes
-from starling.llm.tables import read_table, store
+from starling.llm.tables import hand_back_memory, read_table, store
 
 #: Upper-case ASCII letters to lower case; other bytes stay.
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -52,6 +52,7 @@ def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col:
     """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit number, per row."""
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
 
+    @hand_back_memory
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(text.as_py(), words) for text in batch["text"]], np.uint64)
@@ -107,6 +108,7 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
                        .alias("value")) for n, (start, end) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
     subtrees = distinct.where("first IS NOT NULL").select("first", "bits", F.inline(F.array(*blocks)))
 
+    @hand_back_memory
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [[column.to_numpy() for column in batch.columns] for batch in batches]
         if not rows:

@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from starling.llm.tables import gather_lists, read_table, text_slices
+from starling.llm.tables import gather_lists, hand_back_memory, read_table, text_slices
 
 #: Vectors; features share one where their hashes meet.
 BUCKETS = 1 << 16
@@ -128,6 +128,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_R
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
 
+    @hand_back_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = DocumentFeatures()
         for batch in batches:
@@ -160,6 +161,7 @@ def score_quality(docs: DataFrame, model: QualityModel, score_col: str = "score"
     bias = model.bias
     text_at = docs.columns.index(text_col)
 
+    @hand_back_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, weights = DocumentFeatures(), shared.value
         for batch in batches:

@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from starling.llm.tables import gather_lists, read_table, tokenizer_file
+from starling.llm.tables import gather_lists, hand_back_memory, read_table, tokenizer_file
 
 #: White space of the split pattern, as Unicode has it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
@@ -134,6 +134,7 @@ def _join_bytes(token_ids: Column, pieces: Column) -> Column:
     return F.encode(F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), ""), "ISO-8859-1")
 
 
+@hand_back_memory
 def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows with new distinct pieces, then the documents with positions in their list."""
     code: dict[str, int] = {}
@@ -157,6 +158,7 @@ def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "used": pa.ListArray.from_arrays(edges - edges[0], codes[pieces.indices.to_numpy()])})
 
 
+@hand_back_memory
 def _ids_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the ids of the listed pieces in their places in the documents."""
     lengths, ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
