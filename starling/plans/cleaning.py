@@ -49,6 +49,15 @@ def clean_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_arrivals_df(conform_arrivals(spark, source_dir))
 
 
+def clean_arrivals_loose(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw arrival records, cleaned without protected columns where empty and placeholder
+    text also counts as missing. Columns found sparse stay in place and hold NULL."""
+    raw = read_source(spark, source_dir, "arrivals")
+    cleaned, dropped = clean_table(raw, loose=True, drop_index=False)
+    return cleaned.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in dropped else F.col(f.name)
+                            for f in raw.schema.fields])
+
+
 # ---- temperature ---------------------------------------------------------------------
 
 TEMPERATURE_SINCE = "2010-01-01"

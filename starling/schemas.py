@@ -48,6 +48,12 @@ DEMOGRAPHICS_SCHEMA = schema(
     "total_population bigint, number_of_veterans bigint, foreign_born bigint, "
     "average_household_size double, state_code string, race string, count bigint")
 
+#: City demographics as the source delivers them, gaps turning counts into decimals.
+RAW_DEMOGRAPHICS_SCHEMA = schema(
+    "city string, state string, median_age double, male_population double, female_population double, "
+    "total_population bigint, number_of_veterans double, foreign_born double, "
+    "average_household_size double, state_code string, race string, count bigint")
+
 AIRPORT_SCHEMA = schema(
     "ident string, type string, name string, elevation_ft double, continent string, "
     "iso_country string, iso_region string, municipality string, gps_code string, "

@@ -9,10 +9,13 @@ no inference pass over the data.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from starling.functions.missing import NULL_TOKENS, null_if_token
+from starling.schemas import RAW_DEMOGRAPHICS_SCHEMA
 from starling.sources.conform import conform_schema
 
 
@@ -31,3 +34,11 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", tokens=NULL_T
             for c in raw.columns]
     out = raw.select(*cols)
     return conform_schema(out, declared) if declared is not None else out
+
+
+def read_demographics_text(spark: SparkSession, path: str) -> DataFrame:
+    """City demographics from semicolon-separated text. Headers such as ``Foreign-born`` name
+    the column ``foreign_born``; quoted fields may hold line breaks."""
+    raw = read_delimited(spark, path, sep=";", multi_line=True)
+    named = raw.toDF(*[re.sub("[ -]", "_", name.lower()) for name in raw.columns])
+    return conform_schema(named, RAW_DEMOGRAPHICS_SCHEMA)

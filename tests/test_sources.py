@@ -1,6 +1,8 @@
 from starling.operators.clean import clean_table
 from starling.schemas import schema
-from starling.sources.csv import read_delimited
+from starling.plans.cleaning import clean_arrivals_loose
+from starling.sources.csv import read_delimited, read_demographics_text
+from tests.rows import raw_arrivals
 
 
 def test_comma_csv_with_blank_index_header_and_tokens(spark, tmp_path):
@@ -33,3 +35,28 @@ def test_semicolon_csv_with_spaced_headers_and_declared_types(spark, tmp_path):
     declared = schema("City string, Median Age double, Foreign-born bigint, Count bigint")
     rows = read_delimited(spark, str(path), sep=";", declared=declared).orderBy("City").collect()
     assert [tuple(r) for r in rows] == [("A", 33.5, 5000, 10), ("B", None, None, None)]
+
+
+def test_demographics_text_keeps_quoted_text_and_types_numbers(spark, tmp_path):
+    path = tmp_path / "cities.csv"
+    # Made-up city rows for the test.
+    path.write_text('City;State;Median Age;Male Population;Female Population;Total Population;Number of Veterans;'
+                    'Foreign-born;Average Household Size;State Code;Race;Count\n'
+                    '" A;""b""\\\nc ";Né;33.5;1.0;2.0;3;;NaN;2.5;NA;White;7\n'
+                    ' x ;;;;;;;;;nY;None;\n', encoding="utf-8")
+    rows = [tuple(row) for row in read_demographics_text(spark, str(path)).collect()]
+    assert rows == [(' A;"b"\\\nc ', "Né", 33.5, 1.0, 2.0, 3, None, None, 2.5, None, "White", 7),
+                    (" x ", None, None, None, None, None, None, None, None, "nY", None, None)]
+
+
+def test_loose_cleaner_empties_sparse_columns_and_keeps_other_text(spark, tmp_path):
+    nothing = dict.fromkeys(raw_arrivals(spark, [{}]).columns)
+    rows = [{"cicid": float(n), "occup": "NULL", "insnum": "", "airline": "None" if n < 9 else "XA", "fltno": " a"}
+            for n in range(10)]
+    rows += [rows[0], nothing]  # a repeated and an empty row
+    raw_arrivals(spark, rows).write.parquet(str(tmp_path / "arrivals.parquet"))
+    found = sorted(clean_arrivals_loose(spark, str(tmp_path)).collect(), key=lambda row: row["cicid"])
+    assert [row["cicid"] for row in found] == [float(n) for n in range(10)]
+    # 11 of 12 airlines are missing
+    assert {(row["occup"], row["insnum"], row["entdepu"], row["airline"], row["fltno"]) for row in found} == {
+        (None, None, None, None, " a")}
