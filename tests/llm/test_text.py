@@ -148,6 +148,24 @@ def test_repeated_passages_go_wherever_they_stand(spark):
     assert rows[0]["token_ids"] == "x"
 
 
+def test_repeated_passages_go_from_the_middle_of_a_paragraph(spark):
+    draw = np.random.default_rng(5)
+
+    def words(n):
+        return " ".join(f"w{x}" for x in draw.integers(0, 10**6, n))
+
+    passages = [words(51) for _ in range(100)]
+    texts = [f"{words(30)} {passage} {words(30)}" for _ in range(2) for passage in passages]
+    phrase = words(12)
+    texts += [f"{words(30)} {phrase} {words(30)}" for _ in range(20)]
+    rows = line_chunks.drop_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    left = [row["text"] for row in rows]
+    assert left[:100] == texts[:100] and left[200:] == texts[200:]
+    for before, after in zip(texts[100:200], left[100:200], strict=True):
+        assert len(after.split()) <= 111 - line_chunks.LEAST_WORDS
+        assert after.split()[:30] == before.split()[:30] and after.split()[-30:] == before.split()[-30:]
+
+
 def test_chunks_join_to_the_text(spark):
     from pyspark.sql import functions as F
 
