@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starling.llm.licence_texts import LICENCE_TEXTS
+from starling.llm.licence_texts import LICENCE_DIGESTS, LICENCE_TEXTS
 from starling.llm.tables import read_table
 
 #: A line of copyright names holders and years, which differ from copy to copy.
@@ -47,10 +47,13 @@ def digest(lines: Column) -> Column:
     return F.sha2(F.array_join(lines, " "), 256)
 
 
-def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = LICENCE_TEXTS) -> DataFrame:
-    """``digest`` and ``licence`` of known licence texts."""
-    table = spark.createDataFrame(texts, "licence string, text string")
-    return table.groupBy(digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("licence").alias("licence"))
+def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = LICENCE_TEXTS,
+                   digests: list[tuple[str, str]] = LICENCE_DIGESTS) -> DataFrame:
+    """``digest`` and ``licence`` of known licence texts, given as such or by their digests."""
+    table = spark.createDataFrame(texts, "licence string, text string").select(
+        digest(canonical_lines(F.col("text"))).alias("digest"), "licence")
+    known = table.unionByName(spark.createDataFrame(digests, "licence string, digest string"))
+    return known.groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -72,10 +72,122 @@ purpose with or without fee is hereby granted.
 may be used to endorse or promote products derived from this software without
 specific prior written permission.
 """ + _BSD_WARRANTY),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+]
+
+#: ``(identifier, digest)`` of the canonical form of long licence texts: with and without the
+#: appendix on how to apply them, and with the addresses that copies of them name.
+LICENCE_DIGESTS = [
+    ("Apache-2.0", "08fe576fe0b58cdba2ce74db4b4a03861f339a8abec5e910aff7657b0e4ec33b"),
+    ("Apache-2.0", "bd1a12d03d65bc4baebae9c5d3bc61017a68a907ff85038b0bfdc24d3fc47bb8"),
+    ("Apache-2.0", "cc31b92fc0ea6895531537118f604200d6560f6fd6e2394146ed1707168cc0cc"),
+    ("Artistic-1.0-Perl", "e963bc30f4d3c45f45030c34409ee37315564625649c1394e32bb5ddd99e01b2"),
+    ("CC0-1.0", "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f"),
+    ("GFDL-1.2-only", "4bec76f27f2bbbf8f4f9d121d330eb3657cb4297ef50f8ead8668e0f46ba1d78"),
+    ("GFDL-1.2-only", "5227da8dcc9f8580958171c0d6055b69caa25ac991b4e471325993fcd241c372"),
+    ("GFDL-1.2-only", "5379e6f33e826ba185b23fd11a414555c2161fda481478babd1e73a3ae098a71"),
+    ("GFDL-1.2-only", "ab015de2ea383b29c46da47773dc95ec7a83f4b12ca93b0ac744a282aea40be4"),
+    ("GFDL-1.3-only", "93d6108daecdddc5f284cf8f2512fb0d72f6e9ee12381feb9704ba194b00c3e6"),
+    ("GPL-1.0-only", "2360a1b8fc5b5a8b1db5f560a193fbbc23ee8a553de375a1c8fcc5805d683848"),
+    ("GPL-1.0-only", "6375a768fd262bf5281905a9585411d2d0fb4ea15cb08cfcba49f73fedb82abc"),
+    ("GPL-1.0-only", "6ca08526ee81355436001f14a8806abe1b624bd69c193bcb74e2abc8e629ade5"),
+    ("GPL-1.0-only", "71fa4bd5fde166ce4fa896f8698e1bcf77024e8a262598b2ea4d3bcad7b6812f"),
+    ("GPL-1.0-only", "7b86297a2762700b078231c8b488809b0f63cac5e298d74f4270d251bbef230f"),
+    ("GPL-1.0-only", "858bb219a7a780439b4bc4b70a09728cb4a536c4609a75c282fdaf69c8a85201"),
+    ("GPL-1.0-only", "89f75ffda938e788be38679f9f83e317c2a03398fccf03ee60505d44d1bf9f70"),
+    ("GPL-1.0-only", "8f586b09c093668e2db772bdcfc1d5dc0b03e0e862fccbff035e1bf134e9b224"),
+    ("GPL-1.0-only", "98c96304603be152968c123e484f744c9b51ebd341914aee6eea5c39133891e1"),
+    ("GPL-1.0-only", "a87d2335c7c408f93c15dd6892a723a61b2645ff1ad65619233239cce6bd570d"),
+    ("GPL-1.0-only", "ac9f80a0d38a1e001427acb1e9fa5f9a23aee35e40ee2759901306fd4e382697"),
+    ("GPL-1.0-only", "c0734228e33375b72256fed50d8056b50049dff71f408765af98cd4384a7434a"),
+    ("GPL-1.0-only", "efcbd5d5f621ec465277efcb03890a7fae6d9253e17b05ef7d7c6f90729a0fc9"),
+    ("GPL-2.0-only", "1188bd946c8b086fe6ea384131bc5e4725728e74e0fe1902762c9c87ec4bd36a"),
+    ("GPL-2.0-only", "2abe4f2f5ebff4aa8ed567a0cea0b9820cd074d9d7eda91d90df08701b51faa2"),
+    ("GPL-2.0-only", "3f6302b11b06e2ba13b2ac80ac77a1979662ab69ce0b459e03a0238dd35d3518"),
+    ("GPL-2.0-only", "58f387b55eb95a9c5a6ef16e9064e1bfa9420a69181c677ee6eddf6ed1397cfd"),
+    ("GPL-2.0-only", "6d332dc4c3c5293a73c6c9da402f9bbc970b3bb1eb472f577e00580573469808"),
+    ("GPL-2.0-only", "78e9c9f811bd1ba04ed6d619d3e51a759305d2f124cee9defa3535ba4a24bd25"),
+    ("GPL-2.0-only", "acaf68e303fe7610fff5b930bace57b87821d132bc434f4a104512da48f8bb6c"),
+    ("GPL-2.0-only", "b1abfb46077acd6c0450274e16fe4cb4610ec546c090c5977a069c5f74340774"),
+    ("GPL-2.0-only", "ba8b5323b72bf2f2c5d07074133b38292e0fa23fde8fa48771ba8a04cccacddd"),
+    ("GPL-2.0-only", "d111d1c24a44c987fb91de3ce5aab3ec35d8061a2c8a41ffaa8bb64c47df6960"),
+    ("GPL-2.0-only", "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34"),
+    ("GPL-2.0-only", "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821"),
+    ("GPL-3.0-only", "092a7f3b82e6c22949b46388bca99e725b6e756f1c2b1e3f575447fbd44b6191"),
+    ("GPL-3.0-only", "a8cd54d6683aa630f0b8d05d56184ad91dc486756da2df61c94d3e4e8d5ecb68"),
+    ("GPL-3.0-only", "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636"),
+    ("LGPL-2.0-only", "084782a05c82d5e85c704f06bab601971e84b3b9b90a51c95ffcff2b342d9cf2"),
+    ("LGPL-2.0-only", "09bda551cd6a1058f0e9053b4e2fcc0bfb193e8bb1e1485734c5113235b4a30d"),
+    ("LGPL-2.0-only", "2652838d994cbfd49626674c95d3dd21f6f86da9dcd7b97e2a33347147ba5323"),
+    ("LGPL-2.0-only", "430627da7218a92ab4a6d75d5140cdb70ee750be7a53f913299b37e0d1b0eea2"),
+    ("LGPL-2.0-only", "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260"),
+    ("LGPL-2.0-only", "5ce88337a2fce97b0f2b6aac63afc49927c0dc31e15bf530a83e603e1d298d8b"),
+    ("LGPL-2.0-only", "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908"),
+    ("LGPL-2.0-only", "bdb969a377f6160f4ad0ed61171a77004650a9c2517d62828be29f35b6bf6b31"),
+    ("LGPL-2.0-only", "cbc927caf696ef44b2fbebe29ffa45a5fccf0a64c78f2b85678a11032ebb3318"),
+    ("LGPL-2.0-only", "d40504a2bf1a1a86ee76e642ced31126577d21774b1ac0a222ce730ec78d7108"),
+    ("LGPL-2.0-only", "dc842683831d008ff5f32600206cfd765e4d05df71fe831b1b4b31462fa2fff1"),
+    ("LGPL-2.0-only", "feb45efa998ac9d6ca85b1b2b7dfb124a14b1e88f579d2de38fe3a7970ce7380"),
+    ("LGPL-2.1-only", "0de2e3ba00ed5f309ce9d71663e50ea414063f6e46865f2d80d4ad038f268c87"),
+    ("LGPL-2.1-only", "1d2a09e288311515cd0682b55db758224412a4901ca0578bf16420229d5190c4"),
+    ("LGPL-2.1-only", "3bde1ca18489d8594a2c0c04b5ae1003c1795d1680675f4ef758325e1e1c3169"),
+    ("LGPL-2.1-only", "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4"),
+    ("LGPL-2.1-only", "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891"),
+    ("LGPL-2.1-only", "5c42345581e1857951a2f5c540eae7981a9540e2d41028f448a195bb48dd33f0"),
+    ("LGPL-2.1-only", "925c28788af11361f32b5b10dbeb4454be64e8448ed4a7c0926618a5d8a85bfb"),
+    ("LGPL-2.1-only", "a5ac783c64dc7fa3fe7b641692ee7b8da491bd87f613c9bb99618a9469e71c47"),
+    ("LGPL-2.1-only", "bd06b7347431b0fc243c0e32d1668ab362329b4a591386570abd310334f6fbdb"),
+    ("LGPL-2.1-only", "bf2f0c6bf1c47b3b1e3cbedeefecddd1e7db21d1919858d45c2f918efaf426df"),
+    ("LGPL-2.1-only", "df8b7d554d9ba4683d95046dc0cd8fdf6c063841a3cfabcf242ab40e69237421"),
+    ("LGPL-2.1-only", "e8379077377b4f1cf6d306654dca012e99fec5e9a13474071c353ba3557fc48b"),
+    ("LGPL-3.0-only", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"),
+    ("MPL-1.1", "fbe9a0b96f52e03cb474f9a7083781399c011279e85b548118563ec96e659354"),
+    ("MPL-2.0", "3dacd2c104719e7227969cbdcc7d581518827199e830b9379627eec0a32f8ab7"),
+    ("Unlicense", "fd1b07be5f4f94926b6ea4df3943b05ab90c1a1f3b1a3d574ae7ab58bca58fff"),
+]
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = {
+    "GPL": ("General Public License", ("1.0", "2.0", "3.0")), "AGPL": ("Affero General Public License", ("3.0",)),
+    "LGPL": ("Lesser General Public License", ("2.1", "3.0")), "GFDL": ("Free Documentation License", ("1.1", "1.2", "1.3")),
+}
+
+
+def _named_licences() -> list[tuple[str, str]]:
+    """Identifiers with the names that notices give them."""
+    names = [
+        ("MIT", "the MIT License"), ("ISC", "the ISC License"), ("Unlicense", "the Unlicense"),
+        ("BSD-2-Clause", "the BSD 2-Clause License"), ("BSD-3-Clause", "the BSD 3-Clause License"),
+        ("BSL-1.0", "the Boost Software License, Version 1.0"), ("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "CC0 1.0 Universal"),
+    ]
+    versions = [("Apache", "Apache License", ("1.1", "2.0")), ("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+                ("EPL", "Eclipse Public License", ("1.0", "2.0"))]
+    for short, name, numbers in versions:
+        for number in numbers:
+            names += [(f"{short}-{number}", f"the {name}{form}{number}") for form in (", Version ", " ", " v")]
+    for short, (name, numbers) in _GNU.items():
+        for number in numbers:
+            for said in {number, number.removesuffix(".0")}:
+                exact = [f"the GNU {name}{form}{said}" for form in (", version ", " v", " ")]
+                exact += [f"the {gnu}{short}{form}{said}" for gnu in ("", "GNU ") for form in (", version ", " v", "v", " ")]
+                names += [(f"{short}-{number}-only", text) for text in exact]
+                names += [(f"{short}-{number}-or-later", f"{text} or {later}") for text in exact
+                          for later in ("later", "any later version", "(at your option) any later version")]
+    for short, name in _CREATIVE_COMMONS.items():
+        for number in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            kind = f"CC-{short}-{number}"
+            names += [(kind, f"CC {short} {number}"), (kind, f"a Creative Commons {name} {number} License")]
+            names += [(kind, f"{article} Creative Commons {name} {number} {place} License")
+                      for article in ("a", "the") for place in ("International", "Unported", "Generic")]
+    return names
+
+
+#: One-line notices: each name after each of the usual beginnings.
+LICENCE_TEXTS += [
+    (licence, f"{start} under {name}.") for licence, name in _named_licences()
+    for start in ("Released", "Licensed", "Distributed", "This work is licensed", "This file is licensed",
+                  "This project is licensed", "This software is licensed", "This program is licensed")
 ]

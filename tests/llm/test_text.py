@@ -4,6 +4,7 @@ import hashlib
 import os
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -182,6 +183,20 @@ def test_licences_match_in_any_spelling(spark):
     assert [row["notices"] for row in rows] == [[], [], [], [], ["MIT"]]
 
 
+def test_long_licences_and_other_versions_are_known(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only",
+             "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    found = {licence: (folder / name).read_text() for name, licence in files.items() if (folder / name).exists()}
+    notices = {"GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2.",
+               "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+               "LGPL-2.1-or-later": "Licensed under the LGPL v2.1 or later"}
+    docs = documents(spark, [*found.values(), *[f"some code\n{text}" for text in notices.values()]])
+    rows = licence_scan.find_licences(docs, licence_scan.known_licences(spark)).orderBy("doc_id").collect()
+    assert [row["licence"] for row in rows] == [*found, None, None, None]
+    assert [row["notices"] for row in rows[len(found):]] == [[licence] for licence in notices]
+
+
 def test_urls_by_rule_and_reputation(spark):
     urls = [("http://A.Example.NET/en/1?q", None), ("http://b.net/x", None), ("https://net", None), (None, None), ("no url", None)]
     urls += [(f"http://bad.shop.com/{n}", 1) for n in range(40)] + [(f"http://h{n % 9}.fine.org/{n}", 0) for n in range(90)]
