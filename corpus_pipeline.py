@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)``, where ``folder`` holds the source tables, and
 works on all that the stage before it kept. ``run`` stores what each stage returns, so a
-lost executor costs one stage at most.
+lost executor costs one stage at most. Ids may be missing or repeated: stages that pick or
+repeat documents tell rows apart by a key of their own.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from starling.llm.tables import read_table, store, tokenizer_file
 from starling.llm.word_bpe import RankMap, encode_texts, read_ranks
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, stored so that it stays the same."""
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones finds good."""
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
@@ -30,15 +36,20 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs, words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
-    return docs.join(first, docs["doc_id"] == F.col("_first"), "left_semi")
+    """The document with the smallest id of each group of near-duplicates. Of rows with the
+    same id the earliest counts, and rows without an id come last."""
+    rows = number_rows(docs)
+    groups = near_duplicates(rows, words=4, max_bits=4, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_first"))
+    return rows.join(first, rows["_row"] == F.col("_first"), "left_semi").drop("_row")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them."""
-    return repeat_by_mix(docs, mix_sources(docs))
+    rows = number_rows(docs)
+    mix = mix_sources(rows, id_col="_row", draw_by=("doc_id", "text"))
+    return repeat_by_mix(rows, mix, id_col="_row").drop("_row")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

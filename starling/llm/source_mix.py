@@ -109,11 +109,15 @@ def _settle_last(open_docs: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
+                text_col: str = "text", source_col: str = "source", draw_by: tuple[str, ...] = ()) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``size`` (words), ``source_size``, ``target``
-    (words of its source in the mix), ``copies`` and ``taken`` (words the mix takes of it)."""
+    (words of its source in the mix), ``copies`` and ``taken`` (words the mix takes of it).
+
+    Draws come from the columns ``draw_by`` where given, for ids that may differ in a rerun."""
+    seed = [F.xxhash64(*[F.col(f"`{name}`") for name in draw_by]).alias("seed")] if draw_by else []
     sized = store(docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source"),
-                              count_words(F.col(f"`{text_col}`")).alias("size")), "sizes")
+                              count_words(F.col(f"`{text_col}`")).alias("size"), *seed), "sizes")
+    drawn = "seed" if draw_by else "doc_id"
     chunks = max(LEAST_CHUNKS, sized.count() // CHUNK_ROWS)
     targets = source_targets(sized, weights, cap)
     copies = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -121,8 +125,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: floa
     rows = rows.select(
         "doc_id", "source_size", "target", F.floor(copies + CLOSE).alias("whole"), "source",
         F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int").alias("class"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("group"), "size",
-        (F.shiftrightunsigned(F.xxhash64(F.lit("draw"), "doc_id"), 11) / 2.0**53).alias("draw"),
+        F.pmod(F.xxhash64(drawn), F.lit(chunks)).alias("group"), "size",
+        (F.shiftrightunsigned(F.xxhash64(F.lit("draw"), drawn), 11) / 2.0**53).alias("draw"),
         F.greatest(F.lit(0.0), copies - F.floor(copies + CLOSE)).alias("part"))
 
     names = rows.columns
@@ -163,10 +167,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: floa
                         (F.col("size") * copies).alias("taken"))
 
 
-def repeat_by_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as ``mix`` has copies of its ``doc_id``."""
-    copies = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, docs["doc_id"] == F.col("_id")).withColumn(
+def repeat_by_mix(docs: DataFrame, mix: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with each row as often as ``mix`` has copies of it. ``id_col``, from which the
+    mix was made, must be unique and never NULL."""
+    copies = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
+    return docs.join(copies, docs[f"`{id_col}`"] == F.col("_id")).withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).select(
         *[docs[f"`{name}`"] for name in docs.columns])
 

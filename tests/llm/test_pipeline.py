@@ -1,5 +1,7 @@
 """The corpus pipeline from documents to token ids."""
 
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -10,3 +12,15 @@ def test_stages_keep_the_columns_and_end_in_token_ids(spark, sf0001):
         docs = stage(spark, docs, sf0001).checkpoint()
         assert docs.columns == columns and docs.count() > 0, name
     assert corpus_pipeline.encode_documents(spark, docs, sf0001).count() == docs.count()
+
+
+def test_rows_with_missing_or_repeated_ids_count_one_by_one(spark):
+    # texts and ids are made up for the test
+    texts = [" ".join(f"w{n * 50 + k}" for k in range(50)) for n in range(60)]
+    rows = [([None, 7, n][n % 3], text, "ab"[n % 2]) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:20], "doc_id long, text string, source string")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(row["text"] for row in once.collect()) == sorted(texts)
+    mixed = corpus_pipeline.mix_to_weights(spark, once, "").collect()
+    assert Counter(row["source"] for row in mixed) == {"a": 20, "b": 40}
+    assert {row["doc_id"] for row in mixed} >= {None, 7}
