@@ -8,7 +8,7 @@ broadcast after a size check. Shares use windows over the aggregated rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from starling.functions.dates import epoch_days_to_date
 from starling.operators.joins import broadcast_if_small, lookup_join
@@ -74,24 +74,26 @@ def _axis(spark: SparkSession, name: str, values, kind: str) -> DataFrame:
 # ---- climate --------------------------------------------------------------------------
 
 
-def _climate(avg_temp: Column, threshold: float) -> Column:
+def climate_of(avg_temp: Column, threshold: float) -> Column:
     return (F.when(avg_temp.isNull(), F.lit("unknown"))
              .when(avg_temp < F.lit(threshold), F.lit("cooler"))
              .otherwise(F.lit("warmer")))
 
 
-def _residence_climate(build: WarehouseBuild, group_cols: list[Column], threshold: float) -> DataFrame:
+def _residence_climate(build: WarehouseBuild, group_cols: list[Column], threshold: float,
+                       temperatures: DataFrame | None = None) -> DataFrame:
     """Fact rows counted per residence code (plus ``group_cols``), with the climate of
-    the code's country."""
+    the code's country. ``temperatures`` replaces the country dimension's."""
     counts = build.fact_natural.groupBy(F.col("country_code_i94res"), *group_cols).agg(_count())
-    with_temp = lookup_join(counts, build.country_temperature,
+    with_temp = lookup_join(counts, build.country_temperature if temperatures is None else temperatures,
                             [("country_code_i94res", "country_code")], ["average_temperature"])
-    return with_temp.withColumn("climate", _climate(F.col("average_temperature"), threshold))
+    return with_temp.withColumn("climate", climate_of(F.col("average_temperature"), threshold))
 
 
-def arrivals_by_climate_df(build: WarehouseBuild, threshold: float = COOLER_BELOW_C) -> DataFrame:
+def arrivals_by_climate_df(build: WarehouseBuild, threshold: float = COOLER_BELOW_C,
+                           temperatures: DataFrame | None = None) -> DataFrame:
     """Share of arrivals from cooler, warmer and unknown-climate residence countries."""
-    by_climate = (_residence_climate(build, [], threshold)
+    by_climate = (_residence_climate(build, [], threshold, temperatures)
                   .groupBy("climate").agg(F.sum("arrivals").alias("arrivals")))
     axis = _axis(build.spark, "climate", CLIMATES, "string")
     out = (axis.join(by_climate, "climate", "left")
@@ -498,3 +500,36 @@ def arrivals_by_airport_type(spark: SparkSession, source_dir: str, warehouse_dir
     agg = matched.groupBy("airport_type", "continent").agg(
         F.count(F.lit(1)).alias("ports"), F.sum("arrivals").cast("bigint").alias("arrivals"))
     return with_share(agg, "arrivals", "pct")
+
+
+# ---- visitors present -------------------------------------------------------------------
+
+
+def visitors_present_by_state(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Visitors in each state of stay on each day, with the day's arrivals and departures,
+    for planning services and capacity. Days run without gaps from the first to the last
+    arrival day, and a visitor counts from the day of arrival through that of departure.
+
+    A record adds one to its state on its first day and takes one away after its last, so
+    it is never repeated for every day of its stay. Running sums over these daily changes,
+    a row per state and day, give the visitors present."""
+    fact = WarehouseBuild(spark, source_dir, warehouse_dir).fact_natural
+    arrival, departure = F.col("date_id_arrdate"), F.col("date_id_depdate")
+    stays = fact.where(arrival.isNotNull() & (departure.isNull() | (departure >= arrival)))
+
+    def change(day: Column, arrivals: int, departures: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(arrivals).alias("arrivals"), F.lit(departures).alias("departures"))
+
+    changes = stays.select(F.col("state_code_i94addr").alias("state_code"),
+                           F.inline(F.array(change(arrival, 1, 0), change(departure, 0, 1))))
+    totals = [F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures")]
+    daily = materialize(changes.where("day IS NOT NULL").groupBy("state_code", "day").agg(*totals)).df
+    first, last = daily.where("arrivals > 0").agg(F.min("day"), F.max("day")).first()
+
+    every_day = F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"))
+    grid = daily.select("state_code").distinct().select("state_code", F.inline(F.transform(every_day, lambda day: change(day, 0, 0))))
+    filled = daily.where(F.col("day") <= last).unionByName(grid).groupBy("state_code", "day").agg(*totals)
+    so_far = Window.partitionBy("state_code").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    present = F.sum(F.col("arrivals") - F.col("departures")).over(so_far) + F.col("departures")
+    return filled.select("state_code", epoch_days_to_date(F.col("day")).alias("date"), "arrivals", "departures",
+                         present.alias("present"))

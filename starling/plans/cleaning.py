@@ -63,19 +63,25 @@ def clean_arrivals_loose(spark: SparkSession, source_dir: str) -> DataFrame:
 TEMPERATURE_SINCE = "2010-01-01"
 
 
-def clean_temperature_df(raw: DataFrame, since: str = TEMPERATURE_SINCE) -> DataFrame:
+def clean_readings(raw: DataFrame, place: list[str], since: str = TEMPERATURE_SINCE) -> DataFrame:
     """Parse dates, keep readings since ``since``, title-case countries, drop rows with
-    neither measure, deduplicate, then turn hemisphere-suffixed coordinates into signed
-    numbers."""
+    neither measure and deduplicate. ``place`` names the columns that say where in the
+    country a reading was taken."""
     df = raw.select(
         parse_date(F.col("dt")).alias("dt"),
         nan_to_null(F.col("AverageTemperature")).alias("AverageTemperature"),
         nan_to_null(F.col("AverageTemperatureUncertainty")).alias("AverageTemperatureUncertainty"),
-        "City", "Country", "Latitude", "Longitude")
+        "Country", *place)
     df = df.where(F.col("dt") >= F.lit(since).cast("date"))
     df = df.withColumn("Country", title_case(F.col("Country")))
     df = df.na.drop(how="all", subset=["AverageTemperature", "AverageTemperatureUncertainty"])
     df, _ = clean_table(df, keep=df.columns)
+    return df
+
+
+def clean_temperature_df(raw: DataFrame, since: str = TEMPERATURE_SINCE) -> DataFrame:
+    """Cleaned city readings, with hemisphere-suffixed coordinates as signed numbers."""
+    df = clean_readings(raw, ["City", "Latitude", "Longitude"], since)
     return df.select("dt", "AverageTemperature", "AverageTemperatureUncertainty", "City", "Country",
                      signed_coordinate(F.col("Latitude")).alias("Latitude"),
                      signed_coordinate(F.col("Longitude")).alias("Longitude"))

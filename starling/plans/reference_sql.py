@@ -773,3 +773,40 @@ REFERENCE_SQL.update({
     "stay_length_by_port": STAY_LENGTH_BY_PORT_SQL,
     "arrivals_by_airport_type": ARRIVALS_BY_AIRPORT_TYPE_SQL,
 })
+
+VISITORS_PRESENT_BY_STATE_SQL = _with("""
+, stays AS (
+  SELECT state_code_i94addr AS state_code, date_id_arrdate AS first_day, date_id_depdate AS last_day
+  FROM fact WHERE date_id_arrdate IS NOT NULL AND NOT coalesce(date_id_depdate < date_id_arrdate, false)),
+grid AS (
+  SELECT state_code, day FROM (SELECT DISTINCT state_code FROM stays),
+         (SELECT unnest(range(min(first_day), max(first_day) + 1)) AS day FROM stays))
+SELECT g.state_code, DATE '1960-01-01' + CAST(day AS INTEGER) AS date, count_if(first_day = day) AS arrivals,
+       count_if(last_day = day) AS departures,
+       count_if(first_day <= day AND coalesce(last_day >= day, true)) AS present
+FROM grid g JOIN stays s ON g.state_code IS NOT DISTINCT FROM s.state_code GROUP BY 1, day""")
+
+COUNTRY_NAME_OVERRIDES_SQL = _with(f"""
+, readings AS (
+  SELECT Country, round(avg(AverageTemperature), 2) AS average_temperature FROM (
+    SELECT DISTINCT {_TEMP_DT} AS dt, {_dbl('AverageTemperature')} AS AverageTemperature,
+           {_dbl('AverageTemperatureUncertainty')} AS AverageTemperatureUncertainty, Region, {_title('Country')} AS Country
+    FROM temperature_by_region)
+  WHERE dt >= DATE '2010-01-01' AND NOT (AverageTemperature IS NULL AND AverageTemperatureUncertainty IS NULL)
+  GROUP BY 1),
+matches AS (
+  SELECT country_code, country_name, arg_max(Country, length(Country)) AS temperature_country
+  FROM (SELECT *, regexp_replace(country_name, '^Invalid: ', '') AS name FROM countries
+        WHERE country_name NOT IN (SELECT Country FROM readings))
+  JOIN readings ON name = Country OR starts_with(name, Country || ' ') OR starts_with(name, Country || ',')
+  GROUP BY 1, 2)
+SELECT country_code, country_name, temperature_country, average_temperature,
+       CASE WHEN average_temperature < 15 THEN 'cooler' WHEN average_temperature >= 15 THEN 'warmer'
+            ELSE 'unknown' END AS climate,
+       (SELECT count(*) FROM fact WHERE country_code_i94res = country_code) AS arrivals
+FROM matches JOIN readings ON temperature_country = Country""")
+
+REFERENCE_SQL.update({
+    "visitors_present_by_state": VISITORS_PRESENT_BY_STATE_SQL,
+    "country_name_overrides": COUNTRY_NAME_OVERRIDES_SQL,
+})

@@ -9,8 +9,8 @@ from pathlib import Path
 
 import duckdb
 
-SOURCE_TABLES = ("arrivals", "arrival_sample", "temperature", "demographics", "airports",
-                 "code_label_lines")
+SOURCE_TABLES = ("arrivals", "arrival_sample", "temperature", "temperature_by_region", "demographics",
+                 "airports", "code_label_lines")
 
 #: Columns holding values rounded to 2 decimals, where the two engines may round a
 #: binary tie differently.

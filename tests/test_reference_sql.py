@@ -3,7 +3,7 @@ table copy with odd rows (NULLs, repeats, repeated keys)."""
 
 import pytest
 
-from starling.plans import analyses, catalog, cleaning, model, profiling, quality, warehouse
+from starling.plans import analyses, catalog, cleaning, country_names, model, profiling, quality, warehouse
 from starling.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same
 
@@ -70,6 +70,8 @@ QUERIES = {
     "ingest_label_catalog": catalog.ingest_label_catalog,
     "stay_length_by_port": analyses.stay_length_by_port,
     "arrivals_by_airport_type": analyses.arrivals_by_airport_type,
+    "visitors_present_by_state": analyses.visitors_present_by_state,
+    "country_name_overrides": country_names.country_name_overrides,
 }
 
 APPROX = {"approx_distinct_travellers_by_port": ["travellers"]}
