@@ -90,7 +90,11 @@ def clean_report(df: DataFrame, table_name: str, keep=(), threshold: float = 90.
     duplicate_rows = rows minus distinct rows over the remaining columns; empty_rows
     counts all-missing rows after deduplication (both from :func:`row_counts_with_distinct`).
     """
-    dropped = sparse_columns(df, threshold, keep, loose)
+    return removed_rows(df, sparse_columns(df, threshold, keep, loose), table_name)
+
+
+def removed_rows(df: DataFrame, dropped: list[str], table_name: str) -> DataFrame:
+    """The report of :func:`clean_report` once the dropped columns are known."""
     rest = df.drop(*dropped)
     counts = row_counts_with_distinct(rest, empty_rows=F.count_if(all_missing(rest)))
     names = F.array(*[F.lit(c) for c in sorted(dropped)]).cast("array<string>")

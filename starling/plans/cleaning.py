@@ -14,12 +14,13 @@ from starling.functions.geo import signed_coordinate, split_coordinates
 from starling.functions.missing import nan_to_null
 from starling.functions.numbers import to_long
 from starling.functions.text import title_case
-from starling.operators.clean import clean_report, clean_table
+from starling.operators.clean import clean_report, clean_table, removed_rows
 from starling.operators.profile import missing_profile
 from starling.schemas import ARRIVAL_SPARSE_COLUMNS, CLEAN_ARRIVAL_COLUMNS
-from starling.session import run_concurrently
+from starling.session import run_concurrently, scratch_folder
 from starling.sources.conform import conform_arrivals_df
-from starling.sources.tables import read_source
+from starling.sources.sinks import read_parquet, write_parquet
+from starling.sources.tables import read_declared, read_source
 
 RAW_TABLES = ("arrivals", "arrival_sample", "temperature", "demographics", "airports",
               "code_label_lines")
@@ -41,7 +42,7 @@ def clean_arrivals_df(conformed: DataFrame) -> DataFrame:
 def conform_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw arrival records with the declared types (ids 64-bit, codes and days 32-bit,
     NaN as NULL); one row per input row."""
-    return conform_arrivals_df(read_source(spark, source_dir, "arrivals"))
+    return conform_arrivals_df(read_declared(spark, source_dir, "arrivals"))
 
 
 def clean_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,11 +50,18 @@ def clean_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_arrivals_df(conform_arrivals(spark, source_dir))
 
 
-def clean_arrivals_loose(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_arrivals_loose(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw arrival records, cleaned without protected columns where empty and placeholder
-    text also counts as missing. Columns found sparse stay in place and hold NULL."""
+    text also counts as missing. Columns found sparse stay in place and hold NULL.
+
+    Stores what was found next to each other: ``column_report`` has every column's missing
+    share and whether it was dropped, ``row_report`` the repeated and empty rows removed."""
+    folder = output_dir or scratch_folder(spark, "loose")
     raw = read_source(spark, source_dir, "arrivals")
-    cleaned, dropped = clean_table(raw, loose=True, drop_index=False)
+    write_parquet(loose_profile(raw, "arrivals").coalesce(1), folder, "column_report")
+    dropped = [r["col_name"] for r in read_parquet(spark, folder, "column_report").where("dropped").collect()]
+    write_parquet(removed_rows(raw, dropped, "arrivals").coalesce(1), folder, "row_report")
+    cleaned, _ = clean_table(raw, keep=raw.columns, drop=dropped, drop_index=False)
     return cleaned.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in dropped else F.col(f.name)
                             for f in raw.schema.fields])
 
@@ -89,7 +97,7 @@ def clean_temperature_df(raw: DataFrame, since: str = TEMPERATURE_SINCE) -> Data
 
 def clean_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned city temperature readings since 2010."""
-    return clean_temperature_df(read_source(spark, source_dir, "temperature"))
+    return clean_temperature_df(read_declared(spark, source_dir, "temperature"))
 
 
 # ---- demographics --------------------------------------------------------------------
@@ -119,7 +127,7 @@ def clean_demographics_df(raw: DataFrame) -> DataFrame:
 
 def clean_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned city demographics, one row per city and race group."""
-    return clean_demographics_df(read_source(spark, source_dir, "demographics"))
+    return clean_demographics_df(read_declared(spark, source_dir, "demographics"))
 
 
 # ---- airports ------------------------------------------------------------------------
@@ -145,7 +153,7 @@ def clean_airports_df(raw: DataFrame) -> DataFrame:
 
 def clean_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned airfields with numeric longitude and latitude."""
-    return clean_airports_df(read_source(spark, source_dir, "airports"))
+    return clean_airports_df(read_declared(spark, source_dir, "airports"))
 
 
 # ---- reports -------------------------------------------------------------------------
@@ -168,11 +176,14 @@ def clean_table_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([reports[t] for t in tables])
 
 
+def loose_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Loosely missing share of every column, and whether the cleaner drops it."""
+    shares = missing_profile(df, table_name, loose=True, rounded=False)
+    return shares.withColumn("dropped", F.coalesce(F.col("perc") > 90, F.lit(False)))
+
+
 def loose_sparse_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sparse-column decision per raw column under the loose notion of missing (also
     empty text and text containing None/NULL): ``(table_name, col_name, perc, dropped)``."""
-    frames = []
-    for t in ("arrivals", "temperature", "demographics", "airports", "arrival_sample"):
-        prof = missing_profile(read_source(spark, source_dir, t), t, loose=True, rounded=False)
-        frames.append(prof.withColumn("dropped", F.coalesce(F.col("perc") > 90, F.lit(False))))
-    return _union(frames)
+    return _union([loose_profile(read_source(spark, source_dir, t), t)
+                   for t in ("arrivals", "temperature", "demographics", "airports", "arrival_sample")])

@@ -26,11 +26,11 @@ from starling.plans.cleaning import (
     clean_airports_df, clean_arrivals_df, clean_demographics_df, clean_temperature_df,
 )
 from starling.schemas import CLEAN_ARRIVAL_COLUMNS, SURROGATE_DIMENSIONS, WAREHOUSE_TABLES
-from starling.sources.conform import conform_arrivals_df
+from starling.sources.conform import conform_arrivals_df, extract_month
 from starling.session import run_concurrently
 from starling.sources.labels import VISA_CLASSES, country_lookup_df, parse_label_lines
 from starling.sources.sinks import read_parquet
-from starling.sources.tables import read_source
+from starling.sources.tables import read_declared
 
 #: Extract year and month, the partition columns of the stored fact.
 MONTH_COLUMNS = ["i94yr", "i94mon"]
@@ -159,16 +159,19 @@ class WarehouseBuild:
     With ``warehouse_dir`` (a folder written by the full build), the seven dimensions and
     the fact are read from storage instead of being rebuilt, so questions over a loaded
     warehouse skip the cleaning shuffle and the numbering jobs; cleaned arrivals and the
-    label catalog still come from the raw sources.
+    label catalog still come from the raw sources. ``only_month`` limits the arrivals to one
+    extract year and month.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                 only_month: tuple[int | None, int | None] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.warehouse_dir = warehouse_dir
+        self.only_month = only_month
 
     def raw(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        return read_declared(self.spark, self.source_dir, name)
 
     def stored(self, name: str) -> DataFrame | None:
         """Warehouse table ``name`` as stored, or None without a warehouse folder."""
@@ -179,7 +182,8 @@ class WarehouseBuild:
     # sources
     @cached_property
     def conformed(self) -> DataFrame:
-        return conform_arrivals_df(self.raw("arrivals"))
+        raw = self.raw("arrivals")
+        return extract_month(raw, *self.only_month) if self.only_month else conform_arrivals_df(raw)
 
     @cached_property
     def nonempty_arrivals(self) -> DataFrame:

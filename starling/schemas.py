@@ -59,6 +59,21 @@ AIRPORT_SCHEMA = schema(
     "iso_country string, iso_region string, municipality string, gps_code string, "
     "iata_code string, local_code string, longitude double, latitude double")
 
+_READINGS = "dt string, AverageTemperature double, AverageTemperatureUncertainty double, "
+
+#: Raw source table -> the columns that jobs read from it.
+SOURCE_SCHEMAS = {
+    "arrivals": RAW_ARRIVAL_SCHEMA,
+    "temperature": schema(_READINGS + "City string, Country string, Latitude string, Longitude string"),
+    "temperature_by_region": schema(_READINGS + "Region string, Country string"),
+    "demographics": RAW_DEMOGRAPHICS_SCHEMA,
+    "airports": schema(
+        "ident string, type string, name string, elevation_ft double, continent string, iso_country string, "
+        "iso_region string, municipality string, gps_code string, iata_code string, local_code string, "
+        "coordinates string"),
+    "code_label_lines": schema("line_no bigint, line string"),
+}
+
 CATALOG_SCHEMA = schema("format string, code string, label string")
 
 # ---- warehouse -------------------------------------------------------------------------
@@ -85,6 +100,10 @@ FACT_SCHEMA = schema(
     "visa_id bigint, status_flag_id bigint, migrant_id bigint, airline string, admnum bigint, "
     "fltno string")
 
+LOAD_AUDIT_SCHEMA = schema(
+    "i94yr int, i94mon int, rows_loaded bigint, rows_replaced bigint, new_migrants bigint, "
+    "new_statuses bigint, new_visas bigint, new_dates bigint")
+
 #: Warehouse table name -> (schema, primary key column).
 WAREHOUSE_TABLES = {
     "migrant": (MIGRANT_SCHEMA, "migrant_id"),

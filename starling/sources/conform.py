@@ -9,10 +9,7 @@ from pyspark.sql.types import (
 
 from starling.functions.numbers import to_double, to_int, to_long
 from starling.schemas import ARRIVAL_SCHEMA
-
-
-class MissingColumnError(ValueError):
-    """A declared column is absent from the input."""
+from starling.sources.tables import MissingColumnError
 
 
 def conform_schema(df: DataFrame, declared: StructType) -> DataFrame:
@@ -47,3 +44,14 @@ def conform_schema(df: DataFrame, declared: StructType) -> DataFrame:
 def conform_arrivals_df(raw: DataFrame) -> DataFrame:
     """Typed arrival records: one row per input row, repeats kept."""
     return conform_schema(raw, ARRIVAL_SCHEMA)
+
+
+def extract_month(raw: DataFrame, year: int | None, month: int | None) -> DataFrame:
+    """Typed arrival rows of one extract month; None stands for rows without a year or month.
+    A range filter on the raw doubles reaches the Parquet scan (row groups outside the month
+    are skipped); the exact test runs on the converted values."""
+    for name, value in (("i94yr", year), ("i94mon", month)):
+        if value is not None:
+            raw = raw.where((F.col(name) >= value) & (F.col(name) < value + 1))
+    return conform_arrivals_df(raw).where(
+        F.col("i94yr").eqNullSafe(F.lit(year)) & F.col("i94mon").eqNullSafe(F.lit(month)))

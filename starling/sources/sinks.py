@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,10 +31,14 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+QUOTED_EMPTY = "\0empty"
+
 
 def write_csv(df: DataFrame, folder: str, name: str) -> str:
     """Write ``df`` as a folder of comma-separated files with one header line each,
@@ -46,6 +50,10 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """Read a CSV export back with its table's schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-                 .schema(schema).csv(table_path(folder, name)))
+    """Read a CSV export back with its table's schema. An empty field is NULL, a quoted empty
+    one is empty text; a marker that no text holds keeps them apart."""
+    table = (spark.read.options(**CSV_OPTIONS).options(multiLine="true", emptyValue=QUOTED_EMPTY)
+                  .schema(schema).csv(table_path(folder, name)))
+    return table.select(*[
+        F.when(F.col(f.name) == QUOTED_EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields])
