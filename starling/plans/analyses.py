@@ -60,7 +60,7 @@ def _pct(part: Column, whole: Column) -> Column:
     return F.round(F.when(whole > 0, part * 100.0 / whole), 2)
 
 
-def _stay() -> Column:
+def stay_days() -> Column:
     """Stay in days: defined when both days are present and departure is not earlier."""
     return F.when(F.col("depdate") >= F.col("arrdate"), F.col("depdate") - F.col("arrdate"))
 
@@ -303,7 +303,7 @@ def stay_length_by_visa_class(spark: SparkSession, source_dir: str, warehouse_di
     """Length of stay per visa class: records, stays, mean and longest stay, share still
     without a departure, and records departing before arriving."""
     clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean_by_record
-    stay = _stay()
+    stay = stay_days()
     agg = clean.groupBy("i94visa").agg(
         _count("records"), F.count(stay).alias("stays"), F.avg(stay).alias("mean_stay"),
         F.max(stay).alias("max_stay"), F.count_if(F.col("depdate").isNull()).alias("_open"),
@@ -317,7 +317,7 @@ def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str, warehous
     """Approximate median and 90th percentile stay per visa class (Greenwald-Khanna
     sketches, rank error 1/accuracy), with the exact number of stays."""
     clean = WarehouseBuild(spark, source_dir, warehouse_dir).clean_by_record
-    stays = clean.select("i94visa", _stay().alias("stay")).where(F.col("stay").isNotNull())
+    stays = clean.select("i94visa", stay_days().alias("stay")).where(F.col("stay").isNotNull())
     q = F.percentile_approx("stay", [0.5, 0.9], accuracy)
     agg = stays.groupBy("i94visa").agg(_count("stays"), q.alias("_q"))
     return agg.select("i94visa", "stays", F.col("_q")[0].cast("int").alias("p50"),
@@ -478,7 +478,7 @@ def stay_length_by_port(spark: SparkSession, source_dir: str, warehouse_dir: str
     """Length of stay per port of entry: records, stays, mean and longest stay, and the
     share of records still without a departure, with the port's label."""
     build = WarehouseBuild(spark, source_dir, warehouse_dir)
-    stay = _stay()
+    stay = stay_days()
     agg = (build.clean_by_record.where(F.col("i94port").isNotNull())
                 .groupBy(F.col("i94port").alias("port_code")).agg(
                     _count("records"), F.count(stay).alias("stays"), F.avg(stay).alias("mean_stay"),

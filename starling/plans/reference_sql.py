@@ -781,9 +781,9 @@ VISITORS_PRESENT_BY_STATE_SQL = _with("""
 grid AS (
   SELECT state_code, day FROM (SELECT DISTINCT state_code FROM stays),
          (SELECT unnest(range(min(first_day), max(first_day) + 1)) AS day FROM stays))
-SELECT g.state_code, DATE '1960-01-01' + CAST(day AS INTEGER) AS date, count_if(first_day = day) AS arrivals,
-       count_if(last_day = day) AS departures,
-       count_if(first_day <= day AND coalesce(last_day >= day, true)) AS present
+SELECT g.state_code, DATE '1960-01-01' + CAST(day AS INTEGER) AS date, count(*) FILTER (first_day = day) AS arrivals,
+       count(*) FILTER (last_day = day) AS departures,
+       count(*) FILTER (first_day <= day AND coalesce(last_day >= day, true)) AS present
 FROM grid g JOIN stays s ON g.state_code IS NOT DISTINCT FROM s.state_code GROUP BY 1, day""")
 
 COUNTRY_NAME_OVERRIDES_SQL = _with(f"""
@@ -810,3 +810,43 @@ REFERENCE_SQL.update({
     "visitors_present_by_state": VISITORS_PRESENT_BY_STATE_SQL,
     "country_name_overrides": COUNTRY_NAME_OVERRIDES_SQL,
 })
+
+REFRESH_DASHBOARD_TOTALS_SQL = _with("""
+SELECT i94yr, i94mon, grouping(i94res) = 0 AS by_residence, grouping(i94addr) = 0 AS by_state, grouping(i94visa) = 0 AS by_visa,
+       i94res, i94addr, i94visa, count(*) AS arrivals, count_if(depdate IS NULL) AS no_departure,
+       count(*) FILTER (depdate >= arrdate) AS stays,
+       coalesce(sum(CASE WHEN depdate >= arrdate THEN depdate - arrdate END), 0) AS stay_days
+FROM clean GROUP BY i94yr, i94mon, CUBE (i94res, i94addr, i94visa)""")
+
+#: Types of the warehouse tables' columns as the data dictionary names them.
+_DICTIONARY_TABLES = {
+    "migrant": ("dim_migrant", "migrant_id", "migrant_id bigint, birth_year int, gender string"),
+    "status": ("dim_status", "status_flag_id", "status_flag_id bigint, arrival_flag string, departure_flag string, match_flag string"),
+    "visa": ("dim_visa", "visa_id", "visa_id bigint, i94visa int, visatype string, visapost string"),
+    "demographics": ("dim_demographics", "state_code",
+                     "state_code string, state string, median_age double, total_population bigint, male_population bigint, "
+                     "female_population bigint, foreign_born bigint, average_household_size double"),
+    "airport": ("dim_airport", "iata_code",
+                "iata_code string, ident string, type string, name string, elevation_ft double, continent string, "
+                "iso_country string, iso_region string, municipality string, gps_code string, local_code string"),
+    "country_temperature": ("dim_country_temperature", "country_code",
+                            "country_code int, country_name string, average_temperature double, "
+                            "average_temperature_uncertainty double"),
+    "date": ("dim_date", "date_id", "date_id int, date date, year int, month int, day int, weekday int"),
+    "fact_immigration": ("fact", "cicid",
+                         "cicid bigint, date_id_arrdate int, date_id_depdate int, country_code_i94cit int, "
+                         "country_code_i94res int, iata_code_i94port string, i94mode int, state_code_i94addr string, "
+                         "visa_id bigint, status_flag_id bigint, migrant_id bigint, airline string, admnum bigint, fltno string"),
+}
+
+#: The data dictionary without its descriptions, whose wording is free.
+WAREHOUSE_DATA_DICTIONARY_SQL = _with("\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {position} AS position, '{kind}' AS data_type, "
+    f"{chr(39) + 'PK' + chr(39) if column == key else 'NULL'} AS key_role, count({column}) AS non_null, "
+    f"count(DISTINCT {column}) AS distinct_values FROM {source}"
+    for table, (source, key, columns) in _DICTIONARY_TABLES.items()
+    for position, (column, kind) in enumerate((field.split() for field in columns.split(", ")), 1)))
+
+REFERENCE_SQL.update({
+    "refresh_dashboard_totals": REFRESH_DASHBOARD_TOTALS_SQL,
+})
