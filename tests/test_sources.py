@@ -60,3 +60,17 @@ def test_loose_cleaner_empties_sparse_columns_and_keeps_other_text(spark, tmp_pa
     # 11 of 12 airlines are missing
     assert {(row["occup"], row["insnum"], row["entdepu"], row["airline"], row["fltno"]) for row in found} == {
         (None, None, None, None, " a")}
+
+
+def test_broken_records_are_kept_as_written(spark, tmp_path):
+    # text made up for the test, with records that are too short or too long
+    from starling.schemas import schema
+    from starling.sources import read_with_broken_records
+
+    (tmp_path / "a.csv").write_text('id,name,size\n1," x, ""y"" ",2.5\n2,short\n3,None,NaN\n"4\n4",NA,x\n')
+    (tmp_path / "b.csv").write_text("id,name,size\n5,a,1,more\n,,\n")
+    read = read_with_broken_records(spark, str(tmp_path), schema("id string, name string, size double"), multi_line=True)
+    assert sorted(map(tuple, read.collect()), key=str) == sorted([
+        ("1", ' x, "y" ', 2.5, None, "a.csv"), (None, None, None, "2,short", "a.csv"), ("3", None, None, None, "a.csv"),
+        ("4\n4", None, None, None, "a.csv"), (None, None, None, "5,a,1,more", "b.csv"), (None, None, None, None, "b.csv")], key=str)
+    assert [row["id"] for row in read.where("file_name = 'b.csv'").select("id").collect()] == [None, None]
