@@ -18,9 +18,13 @@ from starling.llm.tables import read_table, store, tokenizer_file
 from starling.llm.word_bpe import RankMap, encode_texts, read_ranks
 
 
-def number_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row``, stored so that it stays the same."""
-    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+def number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number for each row, stored so that it stays the same, and the name
+    of the column that holds it."""
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return store(docs.withColumn(name, F.monotonically_increasing_id()), "documents"), name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,25 +35,28 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that repeat earlier ones."""
-    return drop_repeated_chunks(docs).select(*[F.col(f"`{name}`") for name in docs.columns])
+    """Documents without the passages that repeat those of earlier rows."""
+    rows, row = number_rows(docs)
+    packed = rows.select(F.col(row).alias("doc_id"), "text", F.struct(*[f"`{name}`" for name in docs.columns]).alias("whole"))
+    return drop_repeated_chunks(packed).select(
+        *["text" if name == "text" else F.col("whole")[name].alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates. Of rows with the
     same id the earliest counts, and rows without an id come last."""
-    rows = number_rows(docs)
-    groups = near_duplicates(rows, words=4, max_bits=4, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_first"))
-    return rows.join(first, rows["_row"] == F.col("_first"), "left_semi").drop("_row")
+    rows, row = number_rows(docs)
+    groups = near_duplicates(rows, words=4, max_bits=4, id_col=row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order)["row"].alias("_first"))
+    return rows.join(first, rows[row] == F.col("_first"), "left_semi").drop(row)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them."""
-    rows = number_rows(docs)
-    mix = mix_sources(rows, id_col="_row", draw_by=("doc_id", "text"))
-    return repeat_by_mix(rows, mix, id_col="_row").drop("_row")
+    rows, row = number_rows(docs)
+    mix = mix_sources(rows, id_col=row, draw_by=("doc_id", "text"))
+    return repeat_by_mix(rows, mix, id_col=row).drop(row)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
