@@ -24,3 +24,21 @@ def test_rows_with_missing_or_repeated_ids_count_one_by_one(spark):
     mixed = corpus_pipeline.mix_to_weights(spark, once, "").collect()
     assert Counter(row["source"] for row in mixed) == {"a": 20, "b": 40}
     assert {row["doc_id"] for row in mixed} >= {None, 7}
+
+
+def test_repeated_passages_go_whatever_the_ids(spark):
+    # texts are made up for the test; other columns have names that the operators use themselves
+    unique = [" ".join(f"u{n * 200 + k}" for k in range(200)) for n in range(6)]
+    shared = " ".join(f"shared{k}" for k in range(120))
+    texts = [f"{unique[0]}\n{shared}", unique[1], f"{unique[2]}\n{shared}", f"{shared}\n{unique[3]}", unique[4], f"{unique[5]}\n{shared}"]
+    rows = [(doc_id, text, "x", n, "y", 1) for n, (doc_id, text) in enumerate(zip([7, 7, 7, None, None, 3], texts))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row int, repeats string, removed int").coalesce(1)
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = {row["_row"]: row for row in kept.collect()}
+    assert [found[n]["doc_id"] for n in range(6)] == [7, 7, 7, None, None, 3]
+    for n, text in enumerate(unique):
+        assert set(text.split()) <= set(found[n]["text"].split())
+    assert found[0]["text"] == texts[0]
+    assert all(len(found[n]["text"].split()) < 230 for n in range(1, 6))
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").columns == docs.columns
