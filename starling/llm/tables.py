@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 from functools import wraps
@@ -36,12 +37,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def hand_back_memory(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
-    """``step`` for ``mapInArrow``, after which the worker returns the memory that Arrow keeps
-    for later use. Workers outlive their task, and idle ones would hold on to it."""
+    """``step`` for ``mapInArrow``, after which the worker returns the memory that Arrow and the C
+    library keep for later use. Workers outlive their task, and idle ones would hold on to it."""
     @wraps(step)
     def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from step(batches)
         pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
 
     return tidy
 

@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 Spark splits each text into pieces and folds the ranked merges over the bytes of each
-distinct piece. A task meets the same pieces again and again, so it lists each one once, in
-a row ahead of the documents that use it; documents carry positions in that list. The rows
-stay in their partition and order throughout, so nothing is shuffled.
+distinct piece. Pieces that are frequent in a sample of the texts are encoded once, and every
+task knows their ids. A task meets the others again and again as well, so it lists each one
+once, in a row ahead of the documents that use it; documents carry positions in that list. The
+rows stay in their partition and order throughout, so no text is shuffled.
 
 Decoded bytes are held as strings of ISO-8859-1 characters until they are joined. A merge
 step joins all places of the lowest-ranked pair at once, left to right, so a
@@ -41,6 +42,8 @@ LISTED = 4096
 PORTION = 500
 #: Distinct pieces that a task remembers before it starts a new list.
 REMEMBERED = 500_000
+#: Frequent pieces that all tasks know, and the share of documents in which they are counted.
+FREQUENT, SAMPLED = 200_000, 1 / 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -134,52 +137,73 @@ def _join_bytes(token_ids: Column, pieces: Column) -> Column:
     return F.encode(F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), ""), "ISO-8859-1")
 
 
-@hand_back_memory
-def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with new distinct pieces, then the documents with positions in their list."""
-    code: dict[str, int] = {}
-    for batch in (batch.slice(at, PORTION) for batch in batches for at in range(0, len(batch), PORTION)):
-        if len(code) > REMEMBERED:
-            code = {}
-        edges = batch["pieces"].offsets.to_numpy()
-        pieces = batch["pieces"].values.slice(edges[0], edges[-1] - edges[0]).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        new, first = [x for x in distinct if x not in code], len(code)
-        code.update(zip(new, range(first, first + len(new)), strict=True))
-        at = np.arange(0, len(new), LISTED, dtype=np.int32)
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": pa.nulls(len(at), batch["doc_id"].type), "first": at + np.int32(first),
-            "pieces": pa.ListArray.from_arrays(np.append(at, np.int32(len(new))), pa.array(new, pa.string())),
-            "used": pa.nulls(len(at), pa.list_(pa.int32()))})
-        codes = np.fromiter(map(code.__getitem__, distinct), np.int32, len(distinct))
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch["doc_id"], "first": pa.nulls(len(batch), pa.int32()),
-            "pieces": pa.nulls(len(batch), pa.list_(pa.string())),
-            "used": pa.ListArray.from_arrays(edges - edges[0], codes[pieces.indices.to_numpy()])})
-
-
-@hand_back_memory
-def _ids_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the ids of the listed pieces in their places in the documents."""
-    lengths, ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
-    for batch in batches:
-        listing = batch["first"].is_valid().to_numpy(zero_copy_only=False)
-        edges = [0, *(np.flatnonzero(np.diff(listing)) + 1), len(batch)]
-        for start, end in zip(edges[:-1], edges[1:], strict=True):
-            run = batch.slice(start, end - start)
-            if end > start and listing[start]:
-                for row in range(len(run)):
-                    encoded = run["coded"][row].values
-                    if run["first"][row].as_py() == 0:
-                        lengths, ids = lengths[:0], ids[:0]
-                    lengths = np.append(lengths, pc.list_value_length(encoded).to_numpy())
-                    ids = np.append(ids, encoded.flatten().to_numpy())
-            elif end > start:
-                used = run["used"].offsets.to_numpy()
-                found, ends = gather_lists(run["used"].flatten().to_numpy(), np.cumsum(lengths) - lengths, lengths, ids)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": run["doc_id"],
-                    "token_ids": pa.ListArray.from_arrays(ends[used - used[0]].astype(np.int32), found)})
+def _frequent_pieces(split: DataFrame, vocabulary: RankMap) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Pieces that are frequent in a sample of ``split(pieces)``, the number of ids of each, and
+    all these ids. Other pieces are encoded where they occur, so the sample decides only how
+    much work is saved."""
+    spark = split.sparkSession
+    counted = split.sample(SAMPLED, seed=1).select(F.explode("pieces").alias("piece")).groupBy("piece").count()
+    top = counted.orderBy(F.desc("count"), "piece").limit(FREQUENT).select("piece")
+    found = top.repartition(4 * spark.sparkContext.defaultParallelism).select(
+        "piece", vocabulary.encode(F.col("piece")).alias("ids")).toArrow().combine_chunks()
+    ids = pa.concat_arrays(found["ids"].chunks or [pa.array([], pa.list_(pa.int32()))])
+    return found["piece"].to_pylist(), pc.list_value_length(ids).to_numpy().astype(np.int64), ids.flatten().to_numpy()
+
+
+def _list_pieces(known: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows with new distinct pieces, then the documents with positions in the list of ``known``
+    and these pieces."""
+    @hand_back_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = {piece: place for place, piece in enumerate(known)}
+        for batch in (batch.slice(at, PORTION) for batch in batches for at in range(0, len(batch), PORTION)):
+            if len(code) > len(known) + REMEMBERED:
+                code = {piece: place for place, piece in enumerate(known)}
+            edges = batch["pieces"].offsets.to_numpy()
+            pieces = batch["pieces"].values.slice(edges[0], edges[-1] - edges[0]).dictionary_encode()
+            distinct = pieces.dictionary.to_pylist()
+            new, first = [x for x in distinct if x not in code], len(code)
+            code.update(zip(new, range(first, first + len(new)), strict=True))
+            at = np.arange(0, len(new), LISTED, dtype=np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.nulls(len(at), batch["doc_id"].type), "first": at + np.int32(first),
+                "pieces": pa.ListArray.from_arrays(np.append(at, np.int32(len(new))), pa.array(new, pa.string())),
+                "used": pa.nulls(len(at), pa.list_(pa.int32()))})
+            codes = np.fromiter(map(code.__getitem__, distinct), np.int32, len(distinct))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "first": pa.nulls(len(batch), pa.int32()),
+                "pieces": pa.nulls(len(batch), pa.list_(pa.string())),
+                "used": pa.ListArray.from_arrays(edges - edges[0], codes[pieces.indices.to_numpy()])})
+
+    return run
+
+
+def _ids_of_documents(known_lengths: np.ndarray, known_ids: np.ndarray) -> Callable[
+        [Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Put the ids of known and listed pieces in their places in the documents."""
+    @hand_back_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths, ids = known_lengths, known_ids
+        for batch in batches:
+            listing = batch["first"].is_valid().to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero(np.diff(listing)) + 1), len(batch)]
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                part = batch.slice(start, end - start)
+                if end > start and listing[start]:
+                    for row in range(len(part)):
+                        encoded = part["coded"][row].values
+                        if part["first"][row].as_py() == len(known_lengths):  # a new list
+                            lengths, ids = known_lengths, known_ids
+                        lengths = np.append(lengths, pc.list_value_length(encoded).to_numpy())
+                        ids = np.append(ids, encoded.flatten().to_numpy())
+                elif end > start:
+                    used = part["used"].offsets.to_numpy()
+                    found, ends = gather_lists(part["used"].flatten().to_numpy(), np.cumsum(lengths) - lengths, lengths, ids)
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": part["doc_id"],
+                        "token_ids": pa.ListArray.from_arrays(ends[used - used[0]].astype(np.int32), found)})
+
+    return run
 
 
 def encode_texts(docs: DataFrame, vocabulary: RankMap, id_col: str = "doc_id",
@@ -188,12 +212,13 @@ def encode_texts(docs: DataFrame, vocabulary: RankMap, id_col: str = "doc_id",
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     split = docs.select(F.col(f"`{id_col}`").alias("doc_id"),
                         F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), F.lit(0)).alias("pieces"))
+    known, *known_ids = _frequent_pieces(split, vocabulary)
     key = split.schema["doc_id"]
-    listed = split.mapInArrow(_list_pieces, T.StructType([
+    listed = split.mapInArrow(_list_pieces(known), T.StructType([
         key, T.StructField("first", T.IntegerType()), T.StructField("pieces", T.ArrayType(T.StringType())),
         T.StructField("used", T.ArrayType(T.IntegerType()))]))
     coded = listed.select("doc_id", "first", "used", F.transform("pieces", vocabulary.encode).alias("coded"))
-    return coded.mapInArrow(_ids_of_documents, T.StructType([
+    return coded.mapInArrow(_ids_of_documents(*known_ids), T.StructType([
         key, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 
 

@@ -215,3 +215,16 @@ def test_urls_by_rule_and_reputation(spark):
 ])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(documents(spark, TEXTS).limit(0)).count() == 0
+
+
+def test_bpe_knows_frequent_pieces_and_starts_new_lists(spark, monkeypatch):
+    import tiktoken
+
+    ranks = word_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = [f"often said, rarely w{n} and {n * 7919}x." for n in range(300)]
+    for name, value in (("FREQUENT", 5), ("SAMPLED", 0.5), ("REMEMBERED", 40), ("PORTION", 20)):
+        monkeypatch.setattr(word_bpe, name, value)
+    found = word_bpe.encode_texts(documents(spark, texts).coalesce(2), word_bpe.RankMap(ranks)).collect()
+    assert len(found) == 300 and all(row["token_ids"] == library.encode_ordinary(texts[row["doc_id"]]) for row in found)
