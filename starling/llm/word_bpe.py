@@ -43,7 +43,7 @@ PORTION = 500
 #: Distinct pieces that a task remembers before it starts a new list.
 REMEMBERED = 500_000
 #: Frequent pieces that all tasks know, and the share of documents in which they are counted.
-FREQUENT, SAMPLED = 200_000, 1 / 32
+FREQUENT, SAMPLED = 300_000, 1 / 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
