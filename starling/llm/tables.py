@@ -28,6 +28,7 @@ def store(df: DataFrame, purpose: str, **options: object) -> DataFrame:
     so that later steps neither repeat its work nor lose it with an executor."""
     path = scratch_folder(df.sparkSession, purpose)
     df.write.options(**options).parquet(path)
+    return_memory()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -36,16 +37,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def return_memory() -> None:
+    """Return the memory that Arrow and the C library keep for later use to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def hand_back_memory(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
-    """``step`` for ``mapInArrow``, after which the worker returns the memory that Arrow and the C
-    library keep for later use. Workers outlive their task, and idle ones would hold on to it."""
+    """``step`` for ``mapInArrow``, after which the worker returns unused memory. Workers outlive
+    their task, and idle ones would hold on to it."""
     @wraps(step)
     def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from step(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-        if trim:
-            trim(0)
+        return_memory()
 
     return tidy
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from starling.llm.tables import gather_lists, hand_back_memory, read_table, tokenizer_file
+from starling.llm.tables import gather_lists, hand_back_memory, read_table, return_memory, tokenizer_file
 
 #: White space of the split pattern, as Unicode has it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
@@ -43,7 +43,7 @@ PORTION = 500
 #: Distinct pieces that a task remembers before it starts a new list.
 REMEMBERED = 500_000
 #: Frequent pieces that all tasks know, and the share of documents in which they are counted.
-FREQUENT, SAMPLED = 300_000, 1 / 32
+FREQUENT, SAMPLED = 200_000, 1 / 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -212,6 +212,7 @@ def encode_texts(docs: DataFrame, vocabulary: RankMap, id_col: str = "doc_id",
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     split = docs.select(F.col(f"`{id_col}`").alias("doc_id"),
                         F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), F.lit(0)).alias("pieces"))
+    return_memory()  # what building the rank map has left
     known, *known_ids = _frequent_pieces(split, vocabulary)
     key = split.schema["doc_id"]
     listed = split.mapInArrow(_list_pieces(known), T.StructType([
