@@ -376,5 +376,9 @@ def fact_arrivals_strict_joins(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def preview_fact(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` fact rows in record-id order (a top-n, not a full sort)."""
-    return WarehouseBuild(spark, source_dir).fact.orderBy("cicid").limit(n)
+    """The first ``n`` fact rows in record-id order. The ids are found first, so that only their
+    records are cleaned and joined."""
+    build = WarehouseBuild(spark, source_dir)
+    ids = build.nonempty_arrivals.select(F.col("cicid").alias("_id")).distinct().orderBy("_id").limit(n)
+    rows = build.conformed.join(F.broadcast(ids), F.col("cicid").eqNullSafe(F.col("_id")), "left_semi")
+    return fact_from_clean(clean_arrivals_df(rows), build._surrogates).orderBy("cicid").limit(n)

@@ -129,11 +129,12 @@ def check_completeness(spark: SparkSession, source_dir: str, warehouse_dir: str
     def figure(name: str, df: DataFrame, agg) -> DataFrame:
         return df.agg(agg.cast("bigint").alias("value")).select(F.lit(name).alias("figure"), "value")
 
+    copies = build.conformed.groupBy("cicid").agg(F.count(F.lit(1)).alias("n"))
+    source = copies.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("source_rows"), F.count("cicid").alias("source_ids"))
     clean_ids = build.clean.select("cicid").where(F.col("cicid").isNotNull()).distinct()
     lost = clean_ids.join(build.fact.select("cicid"), "cicid", "left_anti")
     figures = _union([
-        figure("source_rows", build.conformed, F.count(F.lit(1))),
-        figure("source_ids", build.conformed, F.countDistinct("cicid")),
+        source.unpivot([], ["source_rows", "source_ids"], "figure", "value"),
         figure("clean_rows", build.clean, F.count(F.lit(1))),
         figure("fact_rows", build.fact, F.count(F.lit(1))),
         figure("lost_ids", lost, F.count(F.lit(1))),
