@@ -850,3 +850,24 @@ WAREHOUSE_DATA_DICTIONARY_SQL = _with("\nUNION ALL\n".join(
 REFERENCE_SQL.update({
     "refresh_dashboard_totals": REFRESH_DASHBOARD_TOTALS_SQL,
 })
+
+ARRIVALS_WIDE_SQL = _with("""
+SELECT f.cicid, arrival.date AS arrival_date, departure.date AS departure_date,
+       citizenship.country_name AS citizenship_country, residence.country_name AS residence_country,
+       residence.average_temperature AS residence_temperature, f.iata_code_i94port AS port_code,
+       a.name AS airport_name, a.type AS airport_type, a.iso_region AS airport_region, f.i94mode,
+       f.state_code_i94addr AS state_code, d.state, d.state_population, d.state_foreign_born,
+       v.i94visa, v.visatype, v.visapost, s.arrival_flag, s.departure_flag, s.match_flag, m.birth_year, m.gender,
+       f.airline, f.admnum, f.fltno
+FROM fact f
+LEFT JOIN dim_date arrival ON f.date_id_arrdate = arrival.date_id
+LEFT JOIN dim_date departure ON f.date_id_depdate = departure.date_id
+LEFT JOIN dim_country_temperature citizenship ON f.country_code_i94cit = citizenship.country_code
+LEFT JOIN dim_country_temperature residence ON f.country_code_i94res = residence.country_code
+LEFT JOIN dim_airport a ON f.iata_code_i94port = a.iata_code
+LEFT JOIN (SELECT state_code, min(state) AS state, CAST(sum(total_population) AS BIGINT) AS state_population,
+                  CAST(sum(foreign_born) AS BIGINT) AS state_foreign_born
+           FROM dim_demographics GROUP BY state_code) d ON f.state_code_i94addr = d.state_code
+JOIN dim_visa v USING (visa_id) JOIN dim_status s USING (status_flag_id) JOIN dim_migrant m USING (migrant_id)""")
+
+REFERENCE_SQL["arrivals_wide"] = ARRIVALS_WIDE_SQL

@@ -104,6 +104,9 @@ LOAD_AUDIT_SCHEMA = schema(
     "i94yr int, i94mon int, rows_loaded bigint, rows_replaced bigint, new_migrants bigint, "
     "new_statuses bigint, new_visas bigint, new_dates bigint")
 
+MERGE_REPORT_SCHEMA = schema(
+    "year int, month int, new_records bigint, revised_records bigint, records bigint, no_departure bigint")
+
 #: Warehouse table name -> (schema, primary key column).
 WAREHOUSE_TABLES = {
     "migrant": (MIGRANT_SCHEMA, "migrant_id"),

@@ -3,7 +3,7 @@ table copy with odd rows (NULLs, repeats, repeated keys)."""
 
 import pytest
 
-from starling.plans import analyses, catalog, cleaning, country_names, model, profiling, quality, totals, warehouse
+from starling.plans import analyses, catalog, cleaning, country_names, model, profiling, quality, totals, warehouse, wide
 from starling.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same
 
@@ -73,6 +73,7 @@ QUERIES = {
     "visitors_present_by_state": analyses.visitors_present_by_state,
     "country_name_overrides": country_names.country_name_overrides,
     "refresh_dashboard_totals": totals.refresh_dashboard_totals,
+    "arrivals_wide": wide.arrivals_wide,
 }
 
 APPROX = {"approx_distinct_travellers_by_port": ["travellers"]}
