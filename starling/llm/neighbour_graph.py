@@ -3,7 +3,9 @@
 Each block of vectors gets a graph of its own. A vector's neighbours are proposed by a
 greedy search for it; of these, one is dropped if a neighbour already kept is clearly nearer
 to it than the vector itself. That leaves few but diverse edges, over which a beam search
-reaches a query's surroundings in a few steps. Searches run side by side as array operations.
+reaches a query's surroundings in a few steps. It starts at the nearest of many entry points, half
+of them far apart and half random, so that clusters without an edge between them are reached too.
+Searches run side by side as array operations.
 
 Equal vectors are one node, which stands for all their ids. Vectors that are NULL, zero or
 hold a NULL or non-finite component take no part; empty ones neither. Rows with equal ids
@@ -16,13 +18,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from starling.llm.tables import gather_lists, read_table
-from starling.llm.vector_blocks import Search, finite_vectors, search_blocks
+from starling.llm.vector_blocks import Search, finite_vectors, search_blocks, spread_rows
 
 #: Vectors of one graph.
 GRAPH_ROWS = 20_000
 #: Edges of a node at most, nodes that a search keeps in view while the graph is built and
 #: later, and how much nearer a kept neighbour must be to drop another one.
 EDGES, BUILD_BEAM, BEAM, RELAXED = 24, 64, 160, 1.2
+#: Entry points of a graph, and how many of them a search starts from.
+ENTRIES, STARTS = 512, 8
 
 
 class NeighbourGraph:
@@ -33,8 +37,7 @@ class NeighbourGraph:
         self._squares = np.einsum("ij,ij->i", self.points, self.points)
         size, random = len(points), np.random.default_rng(seed)
         self.edges = random.integers(0, size, (size, EDGES))
-        centre = self.points.mean(axis=0)
-        self._entry = int((self._squares - 2 * self.points @ centre).argmin())
+        self._entries = np.unique(np.append(spread_rows(self.points, ENTRIES // 2), random.permutation(size)[:ENTRIES // 2]))
         for batch in np.array_split(random.permutation(size), -(-size // 256)):
             seen, _ = self.search(self.points[batch], BUILD_BEAM)
             self.edges[batch] = self._prune(batch, np.concatenate([seen, self.edges[batch]], axis=1))
@@ -52,8 +55,11 @@ class NeighbourGraph:
         distance = np.full((count, beam), np.inf, np.float32)
         done = np.ones((count, beam), bool)
         met = np.zeros((count, len(self.points)), bool)
-        rows[:, 0], done[:, 0], met[:, self._entry] = self._entry, False, True
-        distance[:, 0] = self._distances(queries, rows[:, :1])[:, 0]
+        entries, starts = self._entries, min(STARTS, len(self._entries))
+        far = self._squares[entries] - 2 * queries @ self.points[entries].T
+        rows[:, :starts] = first = entries[np.argpartition(far, starts - 1, axis=1)[:, :starts]]
+        distance[:, :starts], done[:, :starts] = self._distances(queries, first), False
+        met[np.arange(count)[:, None], first] = True
         active = np.arange(count)
         while len(active):
             nearest = np.where(done[active], np.inf, distance[active]).argmin(axis=1)
@@ -113,10 +119,12 @@ def _graph_search(k: int):
 
         def search(_: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             rows, distance = graph.search(queries.astype(np.float32))
+            apart = np.sqrt(((exact[rows] - queries[:, None].astype(np.float64)) ** 2).sum(axis=2))
+            apart[np.isinf(distance)] = np.inf
             # k + 1 nodes, and as many ids of each, hold the k best rows besides the query's own
-            query, place = np.nonzero(np.isfinite(distance[:, :k + 1]))
-            row = rows[query, place]
-            score = np.sqrt(((exact[row] - queries[query].astype(np.float64)) ** 2).sum(axis=1))
+            last = min(k, apart.shape[1] - 1)
+            query, place = np.nonzero(np.isfinite(apart) & (apart <= np.partition(apart, last, axis=1)[:, last:last + 1]))
+            row, score = rows[query, place], apart[query, place]
             found, edges = gather_lists(row, starts, np.minimum(sizes, k + 1), ids)
             times = np.diff(edges)
             return np.repeat(query, times), found, np.repeat(score, times)

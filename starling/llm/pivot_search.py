@@ -2,13 +2,14 @@
 
 Vectors become whole numbers, ``floor(scale * x)``, so that scores are exact. One more
 component, which queries lack, lifts all candidates to the same length; the largest inner
-product is then the smallest distance. The distances from every candidate to some pivots are
-computed once. By the triangle inequality they bound the distance to a query from below, each
-pivot on its own, and the largest bound counts. Candidates are evaluated in the order of their
-bounds until no bound allows a better score than those found.
-
-Vectors that are NULL, empty or hold a NULL or non-finite component take no part, nor do those
-with a component beyond 2**24 after scaling, whose scores might be inexact. Ties go to the
+product is then the smallest distance. The distances from every candidate to many pivots, chosen
+far apart, are computed once. By the triangle inequality they bound the distance to a query from
+below, each pivot on its own, and the largest bound counts. Candidates are evaluated in the order
+of their bounds until no bound allows a score as good as those found.
+
+Vectors with components so large that floating-point sums would round are compared in whole
+numbers of any size instead. Scores that no 64-bit integer holds count as the nearest one.
+Vectors that are NULL, empty or hold a NULL or non-finite component take no part. Ties go to the
 smaller id; fewer candidates than asked for are all returned.
 """
 
@@ -18,54 +19,89 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from starling.llm.tables import read_table
-from starling.llm.vector_blocks import Search, finite_vectors, search_blocks
+from starling.llm.vector_blocks import Search, finite_vectors, search_blocks, spread_rows
 
 #: Candidates of one table of pivots, and pivots in it.
-BLOCK_ROWS, PIVOTS = 20_000, 16
-#: Candidates evaluated first; each further round takes four times as many.
+BLOCK_ROWS, PIVOTS = 20_000, 256
+#: Candidates evaluated first; each further round takes twice as many.
 FIRST = 256
-
-
-def pivot_search(k: int, ids: np.ndarray, vectors: np.ndarray) -> Search:
+#: Pivots compared at once, so that their distances stay in the processor's cache.
+TOGETHER = 16
+
+
+class PivotTable:
+    """Distances from ``vectors``, whole numbers small enough for exact sums, to their pivots."""
+
+    def __init__(self, vectors: np.ndarray):
+        self._vectors, squares = vectors, (vectors**2).sum(axis=1)
+        self._longest = squares.max()
+        lifted = np.column_stack([vectors, np.sqrt(self._longest - squares)])
+        self._pivots = lifted[spread_rows(lifted, PIVOTS)]
+        self._table = np.ascontiguousarray(self._to_pivots(lifted).T)
+
+    def _to_pivots(self, points: np.ndarray) -> np.ndarray:
+        squares = (points**2).sum(axis=1)[:, None] + self._longest - 2 * points @ self._pivots.T
+        return np.sqrt(np.maximum(0, squares)).astype(np.float32)
+
+    def largest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of at least the ``k`` rows with the largest products."""
+        own = self._to_pivots(np.append(query, 0)[None])[0][:, None]
+        apart = np.zeros(len(self._vectors), np.float32)
+        for at in range(0, len(own), TOGETHER):
+            part = slice(at, at + TOGETHER)
+            np.maximum(apart, np.abs(self._table[part] - own[part]).max(axis=0), out=apart)
+        rounding = 1e-6 * (np.sqrt(query @ query) + np.sqrt(self._longest))
+        most = (query @ query + self._longest - np.maximum(0, apart - rounding).astype(np.float64) ** 2) / 2 + 1e-3
+        order = np.argsort(-most)
+        scores, at, step, least = np.zeros(0), 0, FIRST, -np.inf
+        while at < len(order):
+            now = order[at:at + step]
+            now = now[most[now] >= least]
+            if not len(now):
+                break
+            scores = np.append(scores, self._vectors[now] @ query)
+            at, step = at + len(now), 2 * step
+            if len(scores) >= k:
+                least = np.partition(scores, -k)[-k]
+        good = scores >= least
+        return order[:len(scores)][good], scores[good].astype(np.int64)
+
+
+def largest_of_any_size(vectors: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """As :meth:`PivotTable.largest`, for whole numbers of any size. Rounded sums tell which rows may
+    be among the best; only their products are computed in full."""
+    rows, asked = (x / max(1.0, np.abs(x).max()) for x in (vectors, query))
+    about, rounding = rows @ asked, (len(query) + 4) * 2.0**-50 * (np.abs(rows) @ np.abs(asked)) + 1e-300
+    low = about - rounding
+    near = np.flatnonzero(about + rounding >= np.partition(low, -min(k, len(low)))[-min(k, len(low))])
+    factors = [int(x) for x in query]
+    top = (1 << 63) - 1
+    return near, np.array([max(-top - 1, min(top, sum(int(x) * y for x, y in zip(row, factors, strict=True))))
+                           for row in vectors[near].tolist()], np.int64)
+
+
+def pivot_search(k: int, scale: int, ids: np.ndarray, vectors: np.ndarray) -> Search:
     """Search one block for each query's ``k`` best rows besides its own."""
-    vectors = vectors.astype(np.float64)
-    squares = (vectors**2).sum(axis=1)
-    longest = squares.max()
-    lift = np.sqrt(longest - squares)
-    chosen = np.random.default_rng(5).choice(len(ids), min(PIVOTS, len(ids)), replace=False)
-    pivots, lifts = vectors[chosen], lift[chosen]
+    def whole(points: np.ndarray) -> np.ndarray:
+        return np.floor(np.clip(points.astype(np.float64) * scale, -1e300, 1e300))
 
-    def to_pivots(points: np.ndarray, length: np.ndarray | float, lift: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(0, length + longest - 2 * (points @ pivots.T + np.outer(lift, lifts))))
+    def large(points: np.ndarray) -> np.ndarray:
+        return np.abs(points).max(axis=-1) >= np.sqrt(2.0**52 / points.shape[-1])
 
-    table = np.ascontiguousarray(to_pivots(vectors, longest, lift).T)
+    vectors = whole(vectors)
+    wide = large(vectors)
+    groups = [np.flatnonzero(~wide), np.flatnonzero(wide)]
+    table = PivotTable(vectors[groups[0]]) if len(groups[0]) else None
 
     def search(_: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        queries = queries.astype(np.float64)
-        lengths = (queries**2).sum(axis=1)
-        own = to_pivots(queries, lengths[:, None], np.zeros(len(queries)))
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for place, query in enumerate(queries):
-            apart = np.abs(table - own[place][:, None]).max(axis=0)
-            most = (lengths[place] + longest - apart**2) / 2 + 1e-6 * (1 + longest)
-            left, rows, scores, step, least = np.arange(len(ids)), [], np.zeros(0), FIRST, -np.inf
-            products = None
-            while len(left):
-                if len(left) > step:
-                    order = np.argpartition(-most[left], step)
-                    now, left = left[order[:step]], left[order[step:]]
-                else:
-                    now, left = left, left[:0]
-                rows.append(now)
-                if products is None and 16 * len(now) > len(ids):
-                    products = vectors @ query  # costs less than picking many rows
-                scores = np.concatenate([scores, vectors[now] @ query if products is None else products[now]])
-                if len(scores) > k:
-                    least = np.partition(scores, -k - 1)[-k - 1]
-                left, step = left[most[left] >= least], 4 * step
-            good = scores >= least
-            row = np.concatenate(rows)[good]
-            found.append((np.full(len(row), place), ids[row], scores[good].astype(np.int64)))
+        for place, query in enumerate(whole(queries)):
+            for group in groups:
+                if len(group):
+                    # one more, as the query itself may be among them
+                    rows, scores = (table.largest(query, k + 1) if group is groups[0] and not large(query)
+                                    else largest_of_any_size(vectors[group], query, k + 1))
+                    found.append((np.full(len(rows), place), ids[group[rows]], scores))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     return search
@@ -75,13 +111,9 @@ def largest_products(table: DataFrame, is_query, k: int, scale: int = 64, id_col
                      vector_col: str = "embedding") -> DataFrame:
     """The ``k`` other rows with the largest inner product for each row that fits
     ``is_query``, a condition on ``vec_id``: ``query_id``, ``rank``, ``vec_id``, ``score``."""
-    most = 1 << 24
-    whole = F.transform("vector", lambda x: F.floor(x.cast("double") * scale).cast("int"))
-    vectors = finite_vectors(table, id_col, vector_col).where(
-        (F.size("vector") > 0) & F.forall("vector", lambda x: F.abs(x.cast("double")) * scale < most))
-    return search_blocks(vectors.select("vec_id", whole.alias("vector")), is_query,
-                         lambda ids, matrix: pivot_search(k, ids, matrix), k, BLOCK_ROWS, T.LongType(),
-                         descending=True)
+    vectors = finite_vectors(table, id_col, vector_col).where(F.size("vector") > 0)
+    return search_blocks(vectors, is_query, lambda ids, matrix: pivot_search(k, scale, ids, matrix), k, BLOCK_ROWS,
+                         T.LongType(), descending=True)
 
 
 def product_report(spark: SparkSession, folder: str) -> DataFrame:

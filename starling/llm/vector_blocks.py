@@ -26,6 +26,17 @@ def finite_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.coalesce(bad, F.lit(True)))
 
 
+def spread_rows(points: np.ndarray, count: int) -> np.ndarray:
+    """Places of up to ``count`` rows far apart: each next one is farthest from all before it."""
+    chosen, apart = [0], np.full(len(points), np.inf)
+    while True:
+        apart = np.minimum(apart, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+        farthest = int(apart.argmax())
+        if len(chosen) == count or not apart[farthest] > 0:
+            return np.array(chosen)
+        chosen.append(farthest)
+
+
 def best_rows(query: np.ndarray, ids: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
     """Places of each query's first ``k`` rows by ``order``, then by id."""
     places = np.lexsort((ids, order, query))

@@ -1,6 +1,7 @@
 """Vector searches against brute force, over small tables made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starling.llm.neighbour_graph import nearest_neighbours
@@ -48,3 +49,36 @@ def test_few_or_no_candidates(spark):
     few = table.where("vec_id < 3")
     assert largest_products(few, F.lit(True), k=20).count() == 6 == nearest_neighbours(few, F.lit(True), k=10).count()
     assert largest_products(table.limit(0), F.lit(True), k=20).count() == 0
+
+
+def test_products_of_very_large_components(spark):
+    random = np.random.default_rng(4)
+    rows = [(random.normal(size=40) * 10.0 ** random.integers(0, 8)).astype(np.float32).tolist() for _ in range(300)]
+    rows += [[3e38] * 40, [-3e38] * 40, rows[7], rows[7]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    found = largest_products(table, F.col("vec_id") % 10 == 0, k=5).orderBy("query_id", "rank").collect()
+    whole = [[int(np.floor(x * 64)) for x in np.array(row, np.float32).astype(float)] for row in rows]
+    for query in range(0, len(rows), 10):
+        scores = {n: max(-2**63, min(2**63 - 1, sum(x * y for x, y in zip(whole[query], row, strict=True))))
+                  for n, row in enumerate(whole) if n != query}
+        best = sorted(scores, key=lambda n: (-scores[n], n))[:5]
+        mine = [(row["vec_id"], row["score"]) for row in found if row["query_id"] == query]
+        assert [score for _, score in mine] == [scores[n] for n in best]
+        assert all(scores[n] == score for n, score in mine)
+        if scores[best[0]] < 2**63 - 1:
+            assert [n for n, _ in mine] == best
+
+
+@pytest.mark.parametrize("clusters", [50, 300])
+def test_neighbours_in_tight_clusters_are_found(spark, clusters):
+    random = np.random.default_rng(6)
+    centres = random.normal(size=(clusters, 32))
+    rows = (centres[random.integers(0, clusters, 6000)] + 0.01 * random.normal(size=(6000, 32))).astype(np.float32)
+    table = spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table.coalesce(1), F.col("vec_id") % 100 == 0, k=10).collect()
+    hits = 0
+    for query in range(0, len(rows), 100):
+        distance = ((rows.astype(float) - rows[query].astype(float)) ** 2).sum(axis=1)
+        best = [n for n in np.argsort(distance)[:11] if n != query][:10]
+        hits += len(set(best) & {row["vec_id"] for row in found if row["query_id"] == query})
+    assert hits >= 0.9 * 600
