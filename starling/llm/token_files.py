@@ -8,7 +8,7 @@ reader fetch single documents, or only the lengths, without reading the rest.
 A text is cut at single spaces and line breaks before the tokenizer sees it. The byte-level
 split pattern always starts a new piece there if visible characters stand on both sides, so
 encoding each distinct word once and putting its ids in place equals encoding the whole
-text. Texts with longer runs of white space, or with other white space, are encoded whole.
+text. Longer runs of white space, and other white space, are encoded with the words beside them.
 
 NULL and empty texts hold the end id alone. Rows with equal ids are kept, next to each
 other. A NULL id sorts first.
@@ -63,7 +63,7 @@ class WordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens[[at for token, at in vocabulary.items() if token[:1] in (chr(256 + 32), chr(256 + 10))]] = True
-        # code 0 is for words that hold or lack something, so that their text is encoded whole
+        # code 0 is for words that hold or lack something, so that they are encoded with their neighbours
         self._code: dict[str, int] = {}
         self._starts = self._lengths = self._uses = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.int32)
@@ -81,11 +81,17 @@ class WordEncoder:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
+    def _encode_stretches(self, stretches: list[tuple[bool, str]]) -> list[np.ndarray]:
+        """Ids of each stretch, after those of a line break if it opens its text."""
+        encoded = self._tokenizer.encode_batch_fast([text for _, text in stretches], add_special_tokens=False)
+        return [np.array(self._break.tolist() + one.ids if opens else one.ids, np.int32)
+                for (opens, _), one in zip(stretches, encoded, strict=True)]
+
     def _codes(self, words: list[str]) -> np.ndarray:
         if len(self._code) > REMEMBERED:
             self._forget()
         new = [x for x in words if x not in self._code]
-        # any other word has to be seen in its text
+        # any other word has to be seen beside its neighbours
         plain = [word for word in new if word.split() == [word.removeprefix("\n")]]
         self._code.update(dict.fromkeys(new, 0))
         self._code.update(zip(plain, range(len(self._starts), len(self._starts) + len(plain)), strict=True))
@@ -110,19 +116,29 @@ class WordEncoder:
         words = split.values.slice(edges[0], edges[-1] - edges[0]).dictionary_encode()
         edges = edges - edges[0]
         first = edges[:-1]
-        code = self._codes(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        distinct, place = words.dictionary.to_pylist(), words.indices.to_numpy()
+        code = self._codes(distinct)[place]
 
         odd = code == 0
         odd[first] = False  # what stands before the line break
-        whole = np.logical_or.reduceat(odd, first)
-        code[np.repeat(whole, np.diff(edges))] = 0
-        starts, lengths, ids = self._starts, self._lengths, [self._ids]
-        for row in np.flatnonzero(whole).tolist():
-            ids.append(np.append(self._break, self._encode(texts[row].as_py())).astype(np.int32))
-            code[first[row]] = len(starts)
-            starts = np.append(starts, sum(map(len, ids[:-1])))
-            lengths = np.append(lengths, len(ids[-1]))
-        found, offsets = gather_lists(code, starts, lengths, np.concatenate(ids))
+        # an odd word and both its neighbours are encoded as one stretch of text
+        joined = odd | np.append(False, odd[:-1])
+        joined[first] = joined[first + 1] = False
+        heads = np.flatnonzero(~joined & (odd | np.append(joined[1:], False)))
+        tails = np.append(np.flatnonzero(~joined), len(joined))
+        tails = tails[np.searchsorted(tails, heads, side="right")]
+        opens = np.isin(heads, first + 1)
+        stretches: dict[tuple[bool, str], int] = {}
+        use = np.zeros(len(heads), np.int64)
+        for n, (head, tail, start) in enumerate(zip(heads.tolist(), tails.tolist(), opens.tolist(), strict=True)):
+            text = "".join(word if word[:1] == "\n" else " " + word for word in map(distinct.__getitem__, place[head:tail]))
+            use[n] = stretches.setdefault((start, text[start:]), len(stretches))
+        code[joined] = 0
+        code[heads] = len(self._starts) + use
+        more = [self._ids[:0], *self._encode_stretches(list(stretches))]
+        sizes = np.array([len(ids) for ids in more])
+        starts = np.append(self._starts, (len(self._ids) + np.cumsum(sizes) - sizes)[1:])
+        found, offsets = gather_lists(code, starts, np.append(self._lengths, sizes[1:]), np.concatenate([self._ids, *more]))
         ends = offsets[edges]
         return np.delete(found, ends[:-1]), np.diff(ends) - 1
 

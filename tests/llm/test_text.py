@@ -39,6 +39,20 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, tmp_path):
         start += len(ids)
 
 
+def test_odd_white_space_anywhere_gives_the_ids_of_whole_texts():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    plain, random = Tokenizer.from_file(path), np.random.default_rng(8)
+    parts = ["a", "the", "end.", "'s", " ", " ", " ", "  ", "\n", "\t", "\r\n", "\u3000", "\u00a0", "42", "\u00e9", "<|endoftext|>"[:3]]
+    texts = ["".join(random.choice(parts, random.integers(0, 12))) for _ in range(3000)]
+    encoder = token_files.WordEncoder(Path(path).read_text("utf-8"))
+    ids, sizes = encoder.encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == [one.ids for one in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_words_met_once_are_forgotten_and_learned_again(monkeypatch):
     import pyarrow as pa
 
