@@ -1,11 +1,13 @@
 """Vector searches against brute force, over small tables made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starling.llm.neighbour_graph import nearest_neighbours
-from starling.llm.pivot_search import largest_products
+from starling.llm.pivot_search import largest_products, pivot_search
 
 
 def vectors(spark, count=1500):
@@ -44,6 +46,24 @@ def test_products_are_exact(spark):
             assert [(row["vec_id"], row["score"]) for row in found if row["query_id"] == query] == [(ids[n], score[n]) for n in best]
 
 
+def test_many_queries_are_answered_together():
+    random = np.random.default_rng(8)
+    rows = random.normal(size=(20_000, 64)).astype(np.float32) / 8
+    rows[5000:9000] = rows[5000]  # many copies
+    search = pivot_search(20, 64, np.arange(len(rows)), rows)
+    began = time.process_time()
+    found = [search(np.arange(at, at + 250), rows[at:at + 250]) for at in range(4000, 6000, 250)]
+    assert time.process_time() - began < 10  # 5 ms a query
+    whole = np.floor(rows.astype(float) * 64)
+    place, ids, scores = found[4]
+    for query in (0, 100):
+        products = whole @ whole[5000 + query]
+        best = np.lexsort((np.arange(len(rows)), -products))[:21]
+        mine = place == query
+        order = np.lexsort((ids[mine], -scores[mine]))
+        assert ids[mine][order].tolist() == best.tolist() and scores[mine][order].tolist() == products[best].tolist()
+
+
 def test_few_or_no_candidates(spark):
     _, table = vectors(spark)
     few = table.where("vec_id < 3")
