@@ -2,10 +2,12 @@
 
 A record may come first without its departure and again, complete, in the extract of a later
 month. The table ``merged_records`` holds every record once, in the version of its latest
-extract, and is partitioned by that extract's year and month. A load compares only record ids
-with the months held before, then rewrites just the months that returning records leave.
+extract, and is partitioned by that extract's year and month and by whether the record has
+departed. A load compares only record ids with the months held before, then rewrites just the
+parts that returning records leave. Those are mostly records without a departure, so a month
+is not written again and again as its last travellers leave.
 
-The loaded month is written first. A load that stops before the other months are rewritten
+The loaded month is written first. A load that stops before the other parts are rewritten
 leaves returning records in both versions until it is run again; none is ever lost.
 """
 
@@ -15,13 +17,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starling.operators.keys import materialize
 from starling.plans.warehouse import read_or_none
 from starling.schemas import MERGE_REPORT_SCHEMA
+from starling.session import scratch_folder
 from starling.sources.sinks import table_path, write_parquet
 
 #: Year and month of the extract that a record's held version came with.
 EXTRACT_COLUMNS = ["extract_year", "extract_month"]
+#: Partition columns of the table; ``departed`` is 1 or 0.
+PART_COLUMNS = [*EXTRACT_COLUMNS, "departed"]
 TABLE = "merged_records"
 
 
@@ -33,10 +37,26 @@ def one_version(extract: DataFrame) -> DataFrame:
     return extract.where("cicid IS NOT NULL").groupBy("cicid").agg(best).select("cicid", "best.*")
 
 
-def _replace_months(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` over the months that occur in them."""
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, so that later steps read just the columns they need."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_parquet(df, scratch_folder(df.sparkSession, "merge"), name))
+
+
+def _replace_parts(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` over the parts of the table that occur in them."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*EXTRACT_COLUMNS).parquet(table_path(folder, TABLE)))
+         .partitionBy(*PART_COLUMNS).parquet(table_path(folder, TABLE)))
+
+
+def _empty_parts(held: DataFrame, folder: str, parts: set[tuple[int, ...]]) -> None:
+    """Empty parts that no row is left to name."""
+    for part in parts:
+        place = "/".join(f"{column}={value}" for column, value in zip(PART_COLUMNS, part, strict=True))
+        write_parquet(held.drop(*PART_COLUMNS).limit(0), table_path(folder, TABLE), place)
+
+
+def _part_sizes(rows: DataFrame) -> dict[tuple[int, ...], int]:
+    return {tuple(row)[:-1]: row["count"] for row in rows.groupBy(*PART_COLUMNS).count().collect()}
 
 
 def merge_extract(extract: DataFrame, folder: str, year: int, month: int) -> tuple[int, int]:
@@ -46,37 +66,38 @@ def merge_extract(extract: DataFrame, folder: str, year: int, month: int) -> tup
     Versions from later extracts stay, so that loading an extract again changes nothing. Records
     that an extract no longer holds when it is loaded again stay too.
     """
-    spark = extract.sparkSession
     this = [F.lit(year).alias("extract_year"), F.lit(month).alias("extract_month")]
-    delivered = materialize(one_version(extract))
-    rows = delivered.df.select("*", *this)
-    held = read_or_none(spark, folder, TABLE)
+    delivered = _stored(one_version(extract), "delivered")
+    count = delivered.count()
+    rows = delivered.select("*", *this, F.col("depdate").isNotNull().cast("int").alias("departed"))
+    held = read_or_none(extract.sparkSession, folder, TABLE)
     if held is None:
-        if delivered.rows:
-            _replace_months(rows, folder)
-        return delivered.rows, 0
+        if count:
+            _replace_parts(rows, folder)
+        return count, 0
 
     held_in, now = F.struct(*EXTRACT_COLUMNS), F.struct(*this)
-    returning = materialize(held.select("cicid", *EXTRACT_COLUMNS).join(delivered.df.select("cicid"), "cicid")).df
-    is_this = (F.col("extract_year") == year) & (F.col("extract_month") == month)
+    returning = _stored(held.select("cicid", *PART_COLUMNS).join(delivered.select("cicid"), "cicid"), "returning")
+    own = held.where((F.col("extract_year") == year) & (F.col("extract_month") == month))
     current = rows.join(returning.where(held_in > now).select("cicid"), "cicid", "left_anti")
-    not_again = held.where(is_this).join(delivered.df.select("cicid"), "cicid", "left_anti")
-    _replace_months(current.unionByName(not_again), folder)
+    before = _part_sizes(own)
+    if before:  # loaded again
+        current = _stored(current.unionByName(own.join(delivered.select("cicid"), "cicid", "left_anti")), "current")
+    _replace_parts(current, folder)
+    if before:
+        _empty_parts(held, folder, before.keys() - _part_sizes(current).keys())
 
     moved = returning.where(held_in < now)
-    leaving = {tuple(row)[:2]: row["count"] for row in moved.groupBy(*EXTRACT_COLUMNS).count().collect()}
+    leaving = _part_sizes(moved)
     if leaving:
-        def in_months(months: list[tuple[int, int]]) -> Column:
-            return reduce(Column.__or__, [(F.col("extract_year") == y) & (F.col("extract_month") == m) for y, m in months])
-
-        left = held.where(in_months(list(leaving)))
-        sizes = {tuple(row)[:2]: row["count"] for row in left.groupBy(*EXTRACT_COLUMNS).count().collect()}
-        _replace_months(left.join(moved.select("cicid"), "cicid", "left_anti"), folder)
-        for y, m in leaving:
-            if leaving[y, m] == sizes[y, m]:  # no row is left that would name the month to replace
-                write_parquet(held.drop(*EXTRACT_COLUMNS).limit(0), table_path(folder, TABLE), f"extract_year={y}/extract_month={m}")
+        in_parts = reduce(Column.__or__, [reduce(Column.__and__, [F.col(column) == value for column, value in zip(PART_COLUMNS, part, strict=True)])
+                                          for part in leaving])
+        left = held.where(in_parts)
+        sizes = _part_sizes(left)
+        _replace_parts(left.join(moved.select("cicid"), "cicid", "left_anti"), folder)
+        _empty_parts(held, folder, {part for part, size in sizes.items() if leaving[part] == size})
     revised = returning.select("cicid").distinct().count()
-    return delivered.rows - revised, revised
+    return count - revised, revised
 
 
 def merge_extracts(deliveries: DataFrame, folder: str) -> DataFrame:
@@ -90,6 +111,6 @@ def merge_extracts(deliveries: DataFrame, folder: str) -> DataFrame:
         rows = deliveries.where((F.col("extract_year") == year) & (F.col("extract_month") == month))
         changes = merge_extract(rows.drop(*EXTRACT_COLUMNS), folder, year, month)
         held = read_or_none(spark, folder, TABLE)
-        totals = held.agg(F.count("*"), F.count_if(F.col("depdate").isNull())).first() if held else (0, 0)
+        totals = held.agg(F.count("*"), F.count_if(F.col("departed") == 0)).first() if held else (0, 0)
         report.append((year, month, *changes, *totals))
     return spark.createDataFrame(report, MERGE_REPORT_SCHEMA)

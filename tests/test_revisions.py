@@ -34,6 +34,20 @@ def test_returning_records_are_held_once_in_their_latest_version(spark, tmp_path
         assert held(spark, folder) == last
 
 
+def test_loads_leave_departed_records_where_they_are(spark, tmp_path):
+    folder, files = str(tmp_path), []
+    rows = [(1, 5, "F", 2016, 1), (2, None, "M", 2016, 1), (3, None, "F", 2016, 1), (2, 40, "M", 2016, 2)]
+    for month in (1, 2):
+        extract = spark.createDataFrame([row for row in rows if row[4] == month], VERSIONS).drop("extract_year", "extract_month")
+        merge_extract(extract, folder, 2016, month)
+        table = read_parquet(spark, folder, "merged_records")
+        files.append({row[0] for row in table.where("cicid = 1").select("_metadata.file_path").collect()})
+    assert files[0] == files[1] and held(spark, folder) == [rows[0], rows[3], rows[2]]
+    # loaded again, the record without a departure has one
+    merge_extract(spark.createDataFrame([(3, 9, "F")], "cicid bigint, depdate int, gender string"), folder, 2016, 1)
+    assert held(spark, folder) == [rows[0], rows[3], (3, 9, "F", 2016, 1)]
+
+
 def test_no_deliveries(spark, tmp_path):
     assert merge_extracts(spark.createDataFrame([], VERSIONS), str(tmp_path)).count() == 0
 
