@@ -8,9 +8,9 @@ or so, and a passage of over 50 words holds several.
 
 Of all chunks with the same text, the first stays: the one in the document with the smallest
 id, and there the earliest. Others go where they stand in a run of such chunks that has 20
-words or more, as shorter phrases repeat by chance. Words at the ends of a passage that share a
-chunk with other text stay. Chunks count as the same if both a 64-bit and an unrelated 32-bit hash
-of their bytes agree, as whole texts would take several times the room.
+words or more, as shorter phrases repeat by chance. Words at the ends of a passage that X which chunks
+may repeat others; the texts of those chunks are then compared in full, so no clash of hashes
+removes text that stands nowhere else.
 
 NULL and empty texts stay. A text whose chunks all repeat others becomes empty. Rows with
 equal ids are taken for the same document. Rows with a NULL id stay as they are.
@@ -65,31 +65,55 @@ def line_chunks(text: Column) -> Column:
         F.array(F.regexp_extract_all(block, F.lit(WORD), F.lit(0))), cut)[0]))
 
 
+def chunk_hash(text: Column) -> Column:
+    """Chunks with different hashes are different."""
+    return F.xxhash64(text)
+
+
+def _with_repeats(chunks: Column) -> Column:
+    """An array of ``(key, place, words)`` of one text, with ``again`` where an earlier chunk has the key."""
+    # neighbours in the order of key and place: an equal key before means a repeat within the text
+    return F.transform(F.array(F.array_sort(chunks)), lambda found: F.transform(found, lambda chunk, n: F.struct(
+        *[chunk[name].alias(name) for name in ("key", "place", "words")],
+        F.coalesce(F.get(found, n - 1)["key"] == chunk["key"], F.lit(False)).alias("again"))))[0]
+
+
+def _shared(chunks: DataFrame) -> DataFrame:
+    """Chunks whose key occurs more than once; ``copy`` is false for the first of them."""
+    known = store(chunks.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                  .where("n > 1").select("key", "first"), "chunks")
+    copy = F.col("again") | (F.col("doc_id") != F.col("first"))
+    return chunks.join(known, "key").select("doc_id", "key", "place", "words", copy.alias("copy"))
+
+
+def _runs(shared: DataFrame, *found: Column) -> DataFrame:
+    """``found`` for each run of copies in a document that is long enough to go."""
+    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
+    return (shared.where("copy").withColumn("run", run).groupBy("doc_id", "run")
+            .agg(F.sum("words").alias("words"), *found).where(F.col("words") >= LEAST_WORDS))
+
+
 def repeated_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``repeats``, the places of the chunks to remove, of documents with any."""
-    def placed(chunk: Column, place: Column) -> Column:
+    def placed(chunk: Column, place: Column, key) -> Column:
         text = F.trim(chunk["chunk"], F.lit(" \n"))  # what stands around a passage differs
-        return F.struct(F.xxhash64(text).alias("hash"), place.alias("place"), chunk["words"].alias("words"),
-                        F.hash(text).alias("check"))
+        return F.struct(key(text).alias("key"), place.alias("place"), chunk["words"].alias("words"))
 
-    # neighbours in the order of hash and place: an equal hash before means a repeat within the text
-    found = F.array_sort(F.transform(line_chunks(F.col("text")), placed))
-    again = F.transform(F.array(found), lambda found: F.transform(found, lambda chunk, n: F.struct(
-        *[chunk[name].alias(name) for name in ("hash", "place", "words", "check")],
-        F.coalesce(F.get(found, n - 1)["hash"] == chunk["hash"], F.lit(False)).alias("again"))))[0]
-    chunks = store(docs.where("doc_id IS NOT NULL").select("doc_id", F.inline(again)), "chunks")
+    hashes = F.transform(line_chunks(F.col("text")), lambda chunk, place: placed(chunk, place, chunk_hash))
+    alike = store(_shared(store(docs.where("doc_id IS NOT NULL").select("doc_id", F.inline(_with_repeats(hashes))), "chunks")), "chunks")
 
-    known = store(chunks.groupBy("hash").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("n"), F.min("check").alias("low"), F.max("check").alias("high"))
-        .where("n > 1 AND low = high").select("hash", "first"), "chunks")
+    # of the chunks that may go, and all others with their hashes, the texts are compared
+    doubtful = _runs(alike, F.collect_set("key").alias("keys")).select(F.explode("keys").alias("key")).distinct()
+    places = alike.join(doubtful, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    texts = F.transform(F.array(line_chunks(F.col("text"))), lambda chunks: F.transform(
+        F.filter("places", lambda place: place < F.size(chunks)),
+        lambda place: placed(F.get(chunks, place), place, lambda text: text)))[0]
+    same = _shared(store(docs.join(places, "doc_id").select("doc_id", F.inline(_with_repeats(texts))), "chunks"))
 
-    places = chunks.select("doc_id", "hash", "place", "words", "again").join(known, "hash").where("again OR doc_id <> first")
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
     # a heading or other short piece at either end of a run may belong to what stands beside it
     long_place = F.when(F.col("words") > NEAR, F.col("place"))
-    runs = places.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.sum("words").alias("words"), F.min(long_place).alias("start"), F.max(long_place).alias("end"))
-    return (runs.where(F.col("start").isNotNull() & (F.col("words") >= LEAST_WORDS))
+    runs = _runs(same, F.min(long_place).alias("start"), F.max(long_place).alias("end"))
+    return (runs.where(F.col("start").isNotNull())
             .groupBy("doc_id").agg(F.flatten(F.collect_list(F.sequence("start", "end"))).alias("repeats")))
 
 

@@ -181,6 +181,18 @@ def test_repeated_passages_go_from_the_middle_of_a_paragraph(spark):
         assert after.split()[:30] == before.split()[:30] and after.split()[-30:] == before.split()[-30:]
 
 
+def test_chunks_with_equal_hashes_are_compared_in_full(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    draw = np.random.default_rng(9)
+    passage, *others = [" ".join(f"w{x}" for x in draw.integers(0, 10**6, 80)) for _ in range(12)]
+    docs = documents(spark, [*others, f"{others[0]} {passage}", f"{passage} {others[1]}", passage, f"{passage}\n{passage}"])
+    want = [row["text"] for row in line_chunks.drop_repeated_chunks(docs).orderBy("doc_id").collect()]
+    monkeypatch.setattr(line_chunks, "chunk_hash", lambda text: F.length(text) % 5)  # nearly all clash
+    found = [row["text"] for row in line_chunks.drop_repeated_chunks(docs).orderBy("doc_id").collect()]
+    assert found == want and found[:11] == others and found[13] == ""
+
+
 def test_chunks_join_to_the_text(spark):
     from pyspark.sql import functions as F
 
