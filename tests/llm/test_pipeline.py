@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from starling.llm import line_chunks
 
 
 def test_stages_keep_the_columns_and_end_in_token_ids(spark, sf0001):
@@ -42,3 +45,12 @@ def test_repeated_passages_go_whatever_the_ids(spark):
     assert found[0]["text"] == texts[0]
     assert all(len(found[n]["text"].split()) < 230 for n in range(1, 6))
     assert corpus_pipeline.drop_near_duplicates(spark, docs, "").columns == docs.columns
+
+
+def test_no_clash_of_hashes_removes_text(spark, monkeypatch):
+    # texts are made up for the test
+    texts = [" ".join(f"w{n * 97 + k * k}" for k in range(60)) for n in range(12)]
+    docs = spark.createDataFrame([(7, text, "a") for text in [*texts, texts[3]]], "doc_id long, text string, source string")
+    monkeypatch.setattr(line_chunks, "chunk_hash", lambda text: F.length(text) % 5)
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs.coalesce(1), "").collect()
+    assert Counter(row["text"] for row in kept) == Counter([*texts, ""])
