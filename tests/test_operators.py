@@ -4,6 +4,7 @@ import pytest
 from starling.operators import (
     clean_report, clean_table, dense_ids, histogram, lookup_join, sparse_columns,
 )
+from starling.operators.clean import row_copies
 from starling.plans.quality import foreign_keys, row_counts
 
 
@@ -97,3 +98,23 @@ def test_foreign_key_report_counts_matches_orphans_and_nulls(spark):
     port = rows["iata_code_i94port"]
     assert (port["matched"], port["orphans"], port["nulls"]) == (1, 1, 1)
     assert all(r["matched"] + r["orphans"] + r["nulls"] == 3 for r in rows.values())
+
+
+def test_rows_told_apart_by_a_key_have_the_same_copies(spark):
+    nan = float("nan")
+    rows = [(1.0, "a"), (1.0, "a"), (1.0, "b"), (2.0, None), (3.0, "c"), (None, "d"), (None, "d"), (None, "e"),
+            (nan, "f"), (nan, "f"), (None, None), (nan, None)]
+    df = spark.createDataFrame(rows, "id double, v string")
+
+    def counted(copies):
+        return sorted(map(str, copies.collect()))
+
+    assert counted(row_copies(df, "id")) == counted(row_copies(df))
+    cleaned, _ = clean_table(df, keep=df.columns, key="id")
+    assert counted(cleaned) == counted(clean_table(df, keep=df.columns)[0])
+    assert cleaned.count() == 7
+
+
+def test_a_lone_row_without_values_goes(spark):
+    df = spark.createDataFrame([(None, None), (1, "a")], "id int, v string")
+    assert [tuple(row) for row in clean_table(df, keep=df.columns, key="id")[0].collect()] == [(1, "a")]
