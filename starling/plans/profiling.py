@@ -42,8 +42,8 @@ def column_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_row_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole-row uniqueness per raw table."""
-    return _union([distinct_row_check_df(read_source(spark, source_dir, t), t) for t in _PROFILED])
+    """Whole-row uniqueness per raw table. Arrivals are told apart by their record id first."""
+    return _union([distinct_row_check_df(read_source(spark, source_dir, t), t, key="cicid") for t in _PROFILED])
 
 
 def temperature_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
