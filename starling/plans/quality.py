@@ -119,30 +119,22 @@ def check_foreign_keys(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 def check_completeness(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reconcile source and fact: raw rows and ids, cleaned rows, fact rows, and ids of
-    cleaned records missing from the fact (an anti join on the record id).
+    cleaned records missing from the fact.
 
-    All five figures come from one lazy plan: a union of one-row aggregates (in which the
-    cleaned arrivals' deduplication exchange is shared by the branches that use it),
-    pivoted into one row."""
+    The three tables are counted together per record id, so only ids and counts are shuffled."""
     build = WarehouseBuild(spark, source_dir, warehouse_dir)
-
-    def figure(name: str, df: DataFrame, agg) -> DataFrame:
-        return df.agg(agg.cast("bigint").alias("value")).select(F.lit(name).alias("figure"), "value")
-
-    copies = build.conformed.groupBy("cicid").agg(F.count(F.lit(1)).alias("n"))
-    source = copies.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("source_rows"), F.count("cicid").alias("source_ids"))
-    clean_ids = build.clean.select("cicid").where(F.col("cicid").isNotNull()).distinct()
-    lost = clean_ids.join(build.fact.select("cicid"), "cicid", "left_anti")
-    figures = _union([
-        source.unpivot([], ["source_rows", "source_ids"], "figure", "value"),
-        figure("clean_rows", build.clean, F.count(F.lit(1))),
-        figure("fact_rows", build.fact, F.count(F.lit(1))),
-        figure("lost_ids", lost, F.count(F.lit(1))),
-    ])
-    names = ["source_rows", "source_ids", "clean_rows", "fact_rows", "lost_ids"]
-    row = figures.groupBy().pivot("figure", names).agg(F.first("value"))
-    return row.select(*[F.col(n).cast("bigint").alias(n) for n in names],
-                      ((F.col("lost_ids") == 0) & (F.col("fact_rows") == F.col("clean_rows"))).alias("passed"))
+    tables = {"source": build.conformed, "clean": build.clean, "fact": build.fact}
+    ids = _union([table.select("cicid", *[F.lit(int(name == other)).alias(other) for other in tables])
+                  for name, table in tables.items()])
+    per_id = ids.groupBy("cicid").agg(*[F.sum(name).alias(name) for name in tables])
+    known = F.col("cicid").isNotNull()
+    row = per_id.agg(
+        F.coalesce(F.sum("source"), F.lit(0)).alias("source_rows"),
+        F.count_if(known & (F.col("source") > 0)).alias("source_ids"),
+        F.coalesce(F.sum("clean"), F.lit(0)).alias("clean_rows"),
+        F.coalesce(F.sum("fact"), F.lit(0)).alias("fact_rows"),
+        F.count_if(known & (F.col("clean") > 0) & (F.col("fact") == 0)).alias("lost_ids"))
+    return row.select("*", ((F.col("lost_ids") == 0) & (F.col("fact_rows") == F.col("clean_rows"))).alias("passed"))
 
 
 def warehouse_quality_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, output_dir: str | None = None,
