@@ -118,3 +118,8 @@ def test_rows_told_apart_by_a_key_have_the_same_copies(spark):
 def test_a_lone_row_without_values_goes(spark):
     df = spark.createDataFrame([(None, None), (1, "a")], "id int, v string")
     assert [tuple(row) for row in clean_table(df, keep=df.columns, key="id")[0].collect()] == [(1, "a")]
+
+
+def test_zero_has_one_sign_in_rows_without_copies(spark):
+    df = spark.createDataFrame([(1, -0.0), (2, -0.0), (2, 0.0)], "id int, v double")
+    assert sorted(str(row["v"]) for row in row_copies(df, "id").collect()) == ["0.0", "0.0"]
