@@ -1,16 +1,18 @@
 """Line dedup by content-defined chunks: passages that repeat across documents go.
 
-A text is cut at both ends of every long line. Within a long line, and within the short lines
-between two of them, a chunk ends after each word whose hash is the smallest in a window that
-moves over the words. So the same passage is cut alike wherever it stands and whatever comes
-before it, also in the middle of a paragraph or without any full stop. Chunks have nine words
-or so, and a passage of over 50 words holds several.
+Lines are looked at first: a chunk ends after every line whose hash is divisible by
+:data:`LINES`, and at both ends of every long line. What lies between two such ends is cut
+further after each word whose hash is the smallest in a window that moves over the words. So the
+same passage is cut alike wherever it stands and whatever comes before it, also in the middle of
+a paragraph or without any full stop. Chunks have nine words or so, and a passage of over 50
+words holds several.
 
 Of all chunks with the same text, the first stays: the one in the document with the smallest
 id, and there the earliest. Others go where they stand in a run of such chunks that has 20
-words or more, as shorter phrases repeat by chance. Words at the ends of a passage that X which chunks
-may repeat others; the texts of those chunks are then compared in full, so no clash of hashes
-removes text that stands nowhere else.
+words or more, as shorter phrases repeat by chance. Words at the ends of a passage stay where
+their chunk holds other words too. Hashes only show which chunks may repeat others; the texts of
+those chunks are then compared in full, so no clash of hashes removes text that stands nowhere
+else.
 
 NULL and empty texts stay. A text whose chunks all repeat others becomes empty. Rows with
 equal ids are taken for the same document. Rows with a NULL id stay as they are.
@@ -18,12 +20,16 @@ equal ids are taken for the same document. Rows with a NULL id stay as they are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from starling.llm.tables import read_table, store
 
-#: A long line, or all short lines up to the next long one; all matches joined give the text.
-BLOCK = r"[^\n]{100,}+\n?+|(?:(?![^\n]{100})[^\n]*+\n)++(?:(?![^\n]{100})[^\n]++\z)?+|[^\n]++"
+#: A line with its line break.
+LINE = r"[^\n]*+\n|[^\n]++"
+#: Characters of the shortest long line, and how many lines there are for each that ends a chunk by its hash.
+LONG_LINE, LINES = 100, 4
 #: A word with the white space before it, or white space at the end.
 WORD = r"\s*+\S++|\s++"
 #: A chunk ends where no word so near on either side has a smaller hash.
@@ -32,6 +38,37 @@ NEAR = 4
 LEAST_WORDS = 20
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, where ``value`` is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _joined(parts: Column, last: Column, build) -> Column:
+    """``build(text, size)`` for each run of ``parts`` that ends at one of the places ``last``."""
+    def run(end: Column, n: Column) -> Column:
+        size = end - F.when(n == 0, -1).otherwise(F.get(last, n - 1))
+        return build(F.array_join(F.slice(parts, end - size + 2, size), ""), size)
+
+    return F.transform(last, run)
+
+
+def line_blocks(text: Column) -> Column:
+    """The lines of a text as an array of blocks. A block is a long line, or short lines up to the
+    next long one or to one that ends a block by its hash."""
+    def bare(line: Column) -> Column:
+        return F.rtrim(line, F.lit("\n"))  # the last line of a text has no line break
+
+    def blocks(lines: Column) -> Column:
+        def end(line: Column, n: Column) -> Column:
+            after = F.get(lines, n + 1)
+            return F.when(after.isNull() | (F.length(bare(line)) >= LONG_LINE) | (F.length(bare(after)) >= LONG_LINE)
+                          | (F.xxhash64(bare(line)) % LINES == 0), n)
+
+        return _once(F.array_compact(F.transform(lines, end)), lambda last: _joined(lines, last, lambda block, _: block))
+
+    return _once(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), blocks)
+
+
 def line_chunks(text: Column) -> Column:
     """The chunks of a text as an array of ``(chunk, words)``."""
     def cut(words: Column) -> Column:
@@ -40,29 +77,20 @@ def line_chunks(text: Column) -> Column:
 
         def ends(hashes: Column) -> Column:
             def smallest(at: Column) -> Column:
-                own, found = F.get(hashes, at), F.lit(True)
-                for n in range(1, NEAR + 1):
-                    found = found & (own < F.get(hashes, at + n)) & (own <= F.get(hashes, at - n))
-                return found
+                own = F.get(hashes, at)
+                tests = [test for n in range(1, NEAR + 1) for test in (own < F.get(hashes, at + n), own <= F.get(hashes, at - n))]
+                return reduce(lambda rest, test: test & rest, reversed(tests))  # most words fail the first test
 
             inner = F.when(F.size(hashes) > 2 * NEAR, F.filter(
                 F.sequence(F.lit(NEAR), F.greatest(F.size(hashes) - 1 - NEAR, F.lit(NEAR))), smallest))
             return F.concat(F.coalesce(inner, F.array().cast("array<int>")), F.array(F.size(words) - 1))
 
-        def chunks(last: Column) -> Column:
-            def chunk(end: Column, n: Column) -> Column:
-                start = F.when(n == 0, 0).otherwise(F.get(last, n - 1) + 1)
-                return F.struct(F.array_join(F.slice(words, start + 1, end - start + 1), "").alias("chunk"),
-                                (end - start + 1).alias("words"))
-
-            return F.transform(last, chunk)
-
         hashes = F.transform(F.slice(words, F.lit(1), count), lambda word: F.xxhash64(word))
-        return F.transform(F.array(F.transform(F.array(hashes), ends)[0]), chunks)[0]
+        return _once(_once(hashes, ends), lambda last: _joined(
+            words, last, lambda chunk, size: F.struct(chunk.alias("chunk"), size.alias("words"))))
 
-    blocks = F.regexp_extract_all(text, F.lit(BLOCK), F.lit(0))
-    return F.flatten(F.transform(blocks, lambda block: F.transform(
-        F.array(F.regexp_extract_all(block, F.lit(WORD), F.lit(0))), cut)[0]))
+    return F.flatten(F.transform(line_blocks(text), lambda block: _once(
+        F.regexp_extract_all(block, F.lit(WORD), F.lit(0)), cut)))
 
 
 def chunk_hash(text: Column) -> Column:

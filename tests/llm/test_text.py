@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starling.llm import host_reputation, licence_scan, line_chunks, simhash, source_mix, subword_classifier
 from starling.llm import token_files, word_bpe
@@ -182,8 +183,6 @@ def test_repeated_passages_go_from_the_middle_of_a_paragraph(spark):
 
 
 def test_chunks_with_equal_hashes_are_compared_in_full(spark, monkeypatch):
-    from pyspark.sql import functions as F
-
     draw = np.random.default_rng(9)
     passage, *others = [" ".join(f"w{x}" for x in draw.integers(0, 10**6, 80)) for _ in range(12)]
     docs = documents(spark, [*others, f"{others[0]} {passage}", f"{passage} {others[1]}", passage, f"{passage}\n{passage}"])
@@ -193,9 +192,19 @@ def test_chunks_with_equal_hashes_are_compared_in_full(spark, monkeypatch):
     assert found == want and found[:11] == others and found[13] == ""
 
 
-def test_chunks_join_to_the_text(spark):
-    from pyspark.sql import functions as F
+def test_short_lines_end_chunks_by_their_hashes(spark):
+    lines = [f"- item {n}" for n in range(400)]  # too short for a chunk to end within one
+    text, other = "\n".join(lines), "\n".join(["Something else", *lines[100:]])
+    hashes = spark.createDataFrame([(line,) for line in lines], "line string").where("xxhash64(line) % 4 = 0").collect()
+    for row in documents(spark, [text, other]).select("text", line_chunks.line_blocks(F.col("text")).alias("blocks")).collect():
+        assert "".join(row["blocks"]) == row["text"]
+        ends = {block.rstrip("\n").split("\n")[-1] for block in row["blocks"][:-1]}
+        assert ends - {"Something else"} == {found["line"] for found in hashes if found["line"] in row["text"].split("\n")[:-1]}
+    chunks = documents(spark, [text]).select(F.explode(line_chunks.line_chunks(F.col("text"))).alias("c")).select("c.chunk").collect()
+    assert {found["line"] for found in hashes} <= {row["chunk"].rstrip("\n").split("\n")[-1] for row in chunks} | {lines[-1]}
 
+
+def test_chunks_join_to_the_text(spark):
     chunks = documents(spark, TEXTS).select("text", line_chunks.line_chunks(F.col("text")).alias("c")).collect()
     assert all(row["text"] is None or "".join(c["chunk"] for c in row["c"]) == row["text"] for row in chunks)
 
