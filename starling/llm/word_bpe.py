@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from starling.llm.tables import gather_lists, hand_back_memory, read_table, return_memory, tokenizer_file
+from starling.llm.tables import gather_lists, hand_back_memory, read_table, return_memory, store, tokenizer_file
 
 #: White space of the split pattern, as Unicode has it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
@@ -144,8 +144,9 @@ def _frequent_pieces(split: DataFrame, vocabulary: RankMap) -> tuple[list[str],
     spark = split.sparkSession
     counted = split.sample(SAMPLED, seed=1).select(F.explode("pieces").alias("piece")).groupBy("piece").count()
     top = counted.orderBy(F.desc("count"), "piece").limit(FREQUENT).select("piece")
-    found = top.repartition(4 * spark.sparkContext.defaultParallelism).select(
-        "piece", vocabulary.encode(F.col("piece")).alias("ids")).toArrow().combine_chunks()
+    # stored first: a plan that shuffles is described again after each stage, vocabulary included
+    stored = store(top.repartition(4 * spark.sparkContext.defaultParallelism), "pieces")
+    found = stored.select("piece", vocabulary.encode(F.col("piece")).alias("ids")).toArrow().combine_chunks()
     ids = pa.concat_arrays(found["ids"].chunks or [pa.array([], pa.list_(pa.int32()))])
     return found["piece"].to_pylist(), pc.list_value_length(ids).to_numpy().astype(np.int64), ids.flatten().to_numpy()
 

@@ -263,3 +263,13 @@ def test_bpe_knows_frequent_pieces_and_starts_new_lists(spark, monkeypatch):
         monkeypatch.setattr(word_bpe, name, value)
     found = word_bpe.encode_texts(documents(spark, texts).coalesce(2), word_bpe.RankMap(ranks)).collect()
     assert len(found) == 300 and all(row["token_ids"] == library.encode_ordinary(texts[row["doc_id"]]) for row in found)
+
+
+def test_vocabulary_stands_in_no_plan_that_shuffles(spark, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    fetch = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or fetch(df))
+    vocabulary = word_bpe.RankMap(word_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    encoded = word_bpe.encode_texts(documents(spark, ["some words", None]), vocabulary)
+    plans.append(encoded._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
