@@ -2,7 +2,7 @@
 import pytest
 
 from starling.operators import (
-    clean_report, clean_table, dense_ids, histogram, lookup_join, sparse_columns,
+    clean, clean_report, clean_table, dense_ids, histogram, lookup_join, sparse_columns,
 )
 from starling.operators.clean import row_copies
 from starling.plans.quality import foreign_keys, row_counts
@@ -123,3 +123,11 @@ def test_a_lone_row_without_values_goes(spark):
 def test_zero_has_one_sign_in_rows_without_copies(spark):
     df = spark.createDataFrame([(1, -0.0), (2, -0.0), (2, 0.0)], "id int, v double")
     assert sorted(str(row["v"]) for row in row_copies(df, "id").collect()) == ["0.0", "0.0"]
+
+
+def test_rows_are_shuffled_once_when_too_many_share_a_key(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d")], "id int, v string")
+    monkeypatch.setattr(clean, "BROADCAST_MAX_ROWS", 1)
+    copies = row_copies(df, "id")
+    assert "Join" not in copies._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, copies.collect())) == [(1, "a", 2), (2, "b", 1), (2, "c", 1), (3, "d", 1)]
